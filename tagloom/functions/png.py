@@ -1,0 +1,227 @@
+"""A small PNG reader for image files stored as bytes in a table column.
+
+It runs inside Arrow-batched tasks (``mapInArrow``) and uses only ``zlib``
+and NumPy. It reads the header without inflating anything, so a file whose
+header declares too many pixels is refused before any work is done, and it
+checks every chunk's CRC, the compressed stream's end and the inflated size,
+so truncated or corrupted files are refused rather than half decoded.
+
+The result is always 8-bit RGB in row-major ``height x width x 3`` layout:
+gray is copied to the three channels, palette entries are looked up, alpha
+is dropped (not blended) and 16-bit samples keep their high byte.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel for each PNG colour type:
+# 0 gray, 2 RGB, 3 palette index, 4 gray + alpha, 6 RGBA.
+SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+# Adam7 passes as (x start, y start, x step, y step).
+ADAM7 = (
+    (0, 0, 8, 8),
+    (4, 0, 8, 8),
+    (0, 4, 4, 8),
+    (2, 0, 4, 4),
+    (0, 2, 2, 4),
+    (1, 0, 2, 2),
+    (0, 1, 1, 2),
+)
+
+OK = "ok"
+EMPTY = "empty_file"
+TOO_LARGE = "too_large"
+UNDECODABLE = "undecodable"
+
+
+class PngError(ValueError):
+    """The bytes are not a complete, valid PNG image."""
+
+
+def header_size(data: bytes) -> tuple[int, int] | None:
+    """``(width, height)`` declared by the header, or None if there is none."""
+    if len(data) < 33 or data[:8] != SIGNATURE or data[12:16] != b"IHDR":
+        return None
+    width, height = struct.unpack(">II", data[16:24])
+    return width, height
+
+
+def _chunks(data: bytes):
+    """Yields ``(type, payload)``; raises on a cut or corrupted chunk."""
+    pos = 8
+    while pos < len(data):
+        if pos + 8 > len(data):
+            raise PngError("truncated chunk header")
+        (length,) = struct.unpack(">I", data[pos : pos + 4])
+        kind = data[pos + 4 : pos + 8]
+        end = pos + 8 + length
+        if end + 4 > len(data):
+            raise PngError("truncated chunk")
+        payload = data[pos + 8 : end]
+        (crc,) = struct.unpack(">I", data[end : end + 4])
+        if zlib.crc32(kind + payload) & 0xFFFFFFFF != crc:
+            raise PngError("bad chunk checksum")
+        yield kind, payload
+        if kind == b"IEND":
+            return
+        pos = end + 4
+
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: np.ndarray, rows: int, stride: int, bpp: int) -> np.ndarray:
+    """Undoes the per-scanline filters of one (sub-)image."""
+    lines = raw.reshape(rows, stride + 1)
+    kinds = lines[:, 0]
+    out = lines[:, 1:].astype(np.uint8).copy()
+    prior = np.zeros(stride, dtype=np.uint8)
+    for y in range(rows):
+        line = out[y]
+        kind = kinds[y]
+        if kind == 1:
+            # Each byte adds the reconstructed byte one pixel to the left:
+            # a running sum per byte lane, modulo 256.
+            lanes = np.zeros(((stride + bpp - 1) // bpp) * bpp, dtype=np.uint8)
+            lanes[:stride] = line
+            lanes = np.cumsum(lanes.reshape(-1, bpp), axis=0, dtype=np.uint8)
+            line[:] = lanes.reshape(-1)[:stride]
+        elif kind == 2:
+            line += prior
+        elif kind == 3:
+            cur = line.astype(np.int32)
+            up = prior.astype(np.int32)
+            for x in range(stride):
+                left = cur[x - bpp] if x >= bpp else 0
+                cur[x] = (cur[x] + ((left + up[x]) >> 1)) & 0xFF
+            line[:] = cur
+        elif kind == 4:
+            cur = line.astype(np.int32)
+            up = prior.astype(np.int32)
+            for x in range(stride):
+                if x >= bpp:
+                    pred = _paeth(int(cur[x - bpp]), int(up[x]), int(up[x - bpp]))
+                else:
+                    pred = int(up[x])
+                cur[x] = (cur[x] + pred) & 0xFF
+            line[:] = cur
+        elif kind != 0:
+            raise PngError("unknown filter type")
+        prior = line
+    return out
+
+
+def _samples(lines: np.ndarray, width: int, samples: int, depth: int) -> np.ndarray:
+    """Scanline bytes to an ``rows x width x samples`` array of raw sample values."""
+    rows = lines.shape[0]
+    if depth == 8:
+        return lines[:, : width * samples].reshape(rows, width, samples)
+    if depth == 16:
+        # Keep the high byte of each big-endian 16-bit sample.
+        return lines[:, : width * samples * 2 : 2].reshape(rows, width, samples)
+    bits = np.unpackbits(lines, axis=1)[:, : width * samples * depth]
+    bits = bits.reshape(rows, width * samples, depth)
+    weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint8)
+    values = (bits * weights).sum(axis=2).astype(np.uint8)
+    return values.reshape(rows, width, samples)
+
+
+def _to_rgb(samples: np.ndarray, colour: int, depth: int, palette: np.ndarray | None) -> np.ndarray:
+    if colour == 3:
+        if palette is None:
+            raise PngError("palette image without palette")
+        index = samples[:, :, 0]
+        if int(index.max(initial=0)) >= len(palette):
+            raise PngError("palette index out of range")
+        return palette[index]
+    if colour in (0, 4):
+        gray = samples[:, :, 0]
+        if depth < 8:
+            # Spread 1, 2 and 4-bit gray levels over 0..255.
+            gray = (gray.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+        return np.repeat(gray[:, :, None], 3, axis=2)
+    return samples[:, :, :3]
+
+
+def decode(data: bytes, max_pixels: int | None = None) -> np.ndarray:
+    """RGB pixels (``height x width x 3`` uint8) of a complete PNG file.
+
+    Raises ``PngError`` for anything else, and for headers that declare more
+    than ``max_pixels`` pixels (before inflating any data).
+    """
+    size = header_size(data)
+    if size is None:
+        raise PngError("not a PNG file")
+    width, height = size
+    if width == 0 or height == 0:
+        raise PngError("empty image")
+    if max_pixels is not None and width * height > max_pixels:
+        raise PngError("too many pixels")
+    depth, colour, compression, filtering, interlace = data[24:29]
+    if colour not in SAMPLES or compression != 0 or filtering != 0 or interlace > 1:
+        raise PngError("unsupported header")
+    if depth not in (1, 2, 4, 8, 16) or (colour not in (0, 3) and depth < 8) or (colour == 3 and depth > 8):
+        raise PngError("unsupported bit depth")
+    samples = SAMPLES[colour]
+    palette = None
+    inflater = zlib.decompressobj()
+    pieces = []
+    for kind, payload in _chunks(data):
+        if kind == b"PLTE":
+            palette = np.frombuffer(payload[: len(payload) // 3 * 3], dtype=np.uint8).reshape(-1, 3)
+        elif kind == b"IDAT":
+            try:
+                pieces.append(inflater.decompress(payload))
+            except zlib.error as exc:
+                raise PngError("corrupt image data") from exc
+    if not inflater.eof:
+        raise PngError("image data ends early")
+    raw = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+
+    bits_per_pixel = samples * depth
+    bpp = max(1, bits_per_pixel // 8)
+    passes = ADAM7 if interlace else ((0, 0, 1, 1),)
+    shapes = []
+    for x0, y0, dx, dy in passes:
+        w = (width - x0 + dx - 1) // dx
+        h = (height - y0 + dy - 1) // dy
+        shapes.append((w, h, (w * bits_per_pixel + 7) // 8))
+    expected = sum(h * (stride + 1) for w, h, stride in shapes if w and h)
+    if raw.size != expected:
+        raise PngError("image data has the wrong size")
+
+    out = np.empty((height, width, 3), dtype=np.uint8)
+    offset = 0
+    for (x0, y0, dx, dy), (w, h, stride) in zip(passes, shapes):
+        if not w or not h:
+            continue
+        part = raw[offset : offset + h * (stride + 1)]
+        offset += h * (stride + 1)
+        lines = _unfilter(part, h, stride, bpp)
+        out[y0::dy, x0::dx] = _to_rgb(_samples(lines, w, samples, depth), colour, depth, palette)
+    return out
+
+
+def screen(data: bytes | None, max_pixels: int | None = None) -> tuple[str, np.ndarray | None]:
+    """``(status, pixels)``: status is ``ok`` or the first reason the file is unusable."""
+    if not data:
+        return EMPTY, None
+    size = header_size(data)
+    if size is not None and max_pixels is not None and size[0] * size[1] > max_pixels:
+        return TOO_LARGE, None
+    try:
+        return OK, decode(data, max_pixels)
+    except PngError:
+        return UNDECODABLE, None
