@@ -149,3 +149,14 @@ def parse_listing_page(body: str | None) -> list[dict]:
             name = "".join(cells[1]["link"])
         rows.append({"row_pos": pos, "count_text": text(0), "name": name, "type_text": text(2)})
     return rows
+
+
+def is_wellformed_xml(body: bytes | str | None) -> bool:
+    """True when the payload parses as one XML document."""
+    if body is None:
+        return False
+    try:
+        ET.fromstring(body)
+    except (ET.ParseError, ValueError):
+        return False
+    return True
