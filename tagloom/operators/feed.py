@@ -24,6 +24,7 @@ from tagloom import config, schemas
 from tagloom.functions.markup import FEED_PAGE_TYPE, parse_feed_page
 from tagloom.functions.tags import join_tags, tokenize_feed_tags
 from tagloom.functions.text import file_extension, parse_created_at, year_start_utc
+from tagloom.session import ship_package
 
 
 def latest_good_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
@@ -60,6 +61,7 @@ def parse_pages(good: DataFrame) -> DataFrame:
         "posts array<struct<row_pos:int, id_text:string, "
         "attrs:array<struct<key:string, value:string>>>>"
     )
+    ship_package(good.sparkSession)
     return good.select("url", "tag", "page", "body").mapInArrow(parse, schema)
 
 

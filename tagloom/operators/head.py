@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagloom import config
+from tagloom.session import ship_package
 
 
 def _feature_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
@@ -63,6 +64,7 @@ def score_features(
             T.StructField("probs", T.ArrayType(T.FloatType())),
         ]
     )
+    ship_package(features.sparkSession)
     return features.select("id", column).mapInArrow(score, schema)
 
 
@@ -119,6 +121,7 @@ def focal_loss_and_gradient(
             acc[-1] += len(batch)
         yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))], schema=out_schema)
 
+    ship_package(data.sparkSession)
     total = np.zeros(size)
     for row in data.mapInArrow(partial, "g array<double>").collect():
         total += np.asarray(row["g"])

@@ -8,9 +8,15 @@ the small side, coalesces small shuffle partitions and splits skewed ones
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
+from urllib.parse import urlparse
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 # Settings applied by ``configure``. Each is a plain Spark SQL setting.
@@ -54,6 +60,62 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system holding ``uri`` and the path within it.
+
+    Plain paths and ``file:`` URIs are local; other schemes (``hdfs://``,
+    ``s3://``, ...) go to the matching Arrow file system.
+    """
+    parsed = urlparse(uri)
+    if parsed.scheme == "file":
+        return pafs.LocalFileSystem(), parsed.path
+    if not parsed.scheme:
+        return pafs.LocalFileSystem(), os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/tagloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> bytes:
+    """The package's Python sources as a zip archive, in a stable order."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, dirs, files in sorted(os.walk(package)):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    info = zipfile.ZipInfo(os.path.relpath(full, parent), date_time=(2020, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as source:
+                        archive.writestr(info, source.read())
+    return buffer.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python tasks of every executor.
+
+    Operators that run Python in tasks call this before building their plan.
+    The sources go once per application, as a zip written to the shared
+    checkpoint folder and added with ``SparkContext.addPyFile``; executors
+    that have the package installed import the same code either way.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    data = _package_zip()
+    root = checkpoint_root(spark)
+    target = f"{root}/tagloom/package-{hashlib.md5(data).hexdigest()[:16]}.zip"
+    fs, path = filesystem(target)
+    fs.create_dir(os.path.dirname(path), recursive=True)
+    with fs.open_output_stream(path) as stream:
+        stream.write(data)
+    context.addPyFile(target)
+    _SHIPPED.add(context.applicationId)
