@@ -27,10 +27,22 @@ def _feature_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarra
     return np.asarray(values, dtype=np.float64).reshape(-1, width)
 
 
+def _ordered_product(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` summed feature by feature in index order.
+
+    A fixed summation order makes every row's scores independent of how
+    rows are batched, so reruns and repartitioned runs agree to the bit.
+    """
+    total = np.zeros((x.shape[0], weights.shape[1]))
+    for f in range(weights.shape[0]):
+        total += x[:, f : f + 1] * weights[f]
+    return total
+
+
 def score_features(
     features: DataFrame, weights: np.ndarray, bias: np.ndarray, column: str = "features"
 ) -> DataFrame:
-    """``id, logits, probs`` with ``logits = bias + features @ weights``.
+    """``id, logits, probs`` with ``logits = bias + features @ weights`` (float32).
 
     ``weights`` has one row per feature and one column per tag.
     """
@@ -48,7 +60,7 @@ def score_features(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _feature_matrix(batch, column, width)
-            z = x @ weights + bias
+            z = bias + _ordered_product(x, weights)
             p = 1.0 / (1.0 + np.exp(-z))
             offsets = pa.array(np.arange(0, (len(z) + 1) * tags, tags, dtype=np.int32))
             logits = pa.ListArray.from_arrays(offsets, pa.array(z.astype(np.float32).ravel()))
