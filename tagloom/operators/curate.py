@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tagloom import config
 from tagloom.functions.hashing import seeded_hash
 from tagloom.functions.tags import split_tags
+from tagloom.operators.ordering import with_global_position
 
 
 def post_tag_arrays(posts: DataFrame, splitter: str = config.TAG_SPLITTER) -> DataFrame:
@@ -165,23 +166,24 @@ def surviving_counts(posts: DataFrame, min_count: int = config.MIN_COUNT) -> Dat
 def build_vocabulary(counts: DataFrame) -> DataFrame:
     """``tag, idx, count`` with dense indices in order of first appearance.
 
-    The vocabulary has one row per label, so one ordered window over it is
-    cheap even for millions of tags.
+    The first appearance ``(first_id, first_pos)`` is unique per tag, so the
+    order is total; indices come from a range-partitioned numbering, so no
+    single task holds the whole vocabulary.
     """
-    order = Window.orderBy("first_id", "first_pos")
-    return counts.select(
-        "tag",
-        (F.row_number().over(order) - 1).cast("int").alias("idx"),
-        "count",
+    numbered = with_global_position(
+        counts.select("tag", "count", "first_id", "first_pos"),
+        ["first_id", "first_pos"],
+        name="idx",
     )
+    return numbered.select("tag", F.col("idx").cast("int").alias("idx"), "count")
 
 
 def ranked_tags(vocab: DataFrame) -> DataFrame:
-    """``rank, tag, idx, count``: count descending, ties by index."""
-    order = Window.orderBy(F.col("count").desc(), F.col("idx"))
-    return vocab.select(
-        F.row_number().over(order).cast("int").alias("rank"), "tag", "idx", "count"
+    """``rank, tag, idx, count``: count descending, ties by index (1-based rank)."""
+    numbered = with_global_position(
+        vocab.select("tag", "idx", "count"), [F.col("count").desc(), F.col("idx")], name="rank"
     )
+    return numbered.select((F.col("rank") + 1).cast("int").alias("rank"), "tag", "idx", "count")
 
 
 def drop_unlabeled(manifest: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ tables registered as views; the tests compare the two.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,11 @@ class Curation:
         self.restricted = curate.restrict_tags(self.downloaded, self.eligible)
         self.kept = curate.cap_per_tag(self.restricted, self.capped, cap=cap, seed=seed)
         self.counts = curate.surviving_counts(self.kept, min_count=min_count)
-        self.vocab = curate.build_vocabulary(self.counts)
+
+    @cached_property
+    def vocab(self) -> DataFrame:
+        """The vocabulary; numbering it runs the curation, so it is built on first use."""
+        return curate.build_vocabulary(self.counts)
 
     def manifest(self, vocab: DataFrame | None = None, kept: DataFrame | None = None) -> DataFrame:
         vocab = self.vocab if vocab is None else vocab
