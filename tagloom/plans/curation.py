@@ -19,7 +19,7 @@ from tagloom import config
 from tagloom.functions.tags import split_tags
 from tagloom.operators import curate
 from tagloom.session import work_dir
-from tagloom.sinks import materialize
+from tagloom.sinks import materialize, write_manifest, write_vocabulary
 from tagloom.sources.run_info import read_run_info
 from tagloom.sources.tables import read_table
 
@@ -81,7 +81,15 @@ def capped_tags(
 
 
 class Curation:
-    """The curation steps over one catalog, each a lazily built DataFrame."""
+    """The curation steps over one catalog.
+
+    Without ``stage`` every step is a lazily built DataFrame. With a
+    ``stage`` folder, the two tables that later steps read several times,
+    the eligible tags and the restricted posts, are written there once and
+    read back, so capping, recounting and indexing never recompute the tag
+    frequencies or re-explode the posts, and a lost executor only costs a
+    re-read.
+    """
 
     def __init__(
         self,
@@ -90,16 +98,23 @@ class Curation:
         min_count: int = config.MIN_COUNT,
         cap: int = config.CAP,
         seed: int = config.SEED,
+        stage: str | None = None,
     ):
+        self._stage = stage
         self.downloaded = _downloaded(spark, root)
         freq = curate.tag_frequencies(self.downloaded)
         typed = curate.with_tag_type(freq, read_table(spark, root, "tag_catalog"))
-        self.eligible = curate.eligible_tags(typed, min_count=min_count)
+        self.eligible = self._keep(curate.eligible_tags(typed, min_count=min_count), "eligible")
         self.capped = curate.capped_tags(self.eligible, cap=cap)
-        self.restricted = curate.restrict_tags(self.downloaded, self.eligible)
+        self.restricted = self._keep(
+            curate.restrict_tags(self.downloaded, self.eligible), "restricted"
+        )
         self.kept = curate.cap_per_tag(self.restricted, self.capped, cap=cap, seed=seed)
         self.counts = curate.surviving_counts(self.kept, min_count=min_count)
 
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{self._stage}/{name}") if self._stage else df
+
     @cached_property
     def vocab(self) -> DataFrame:
         """The vocabulary; numbering it runs the curation, so it is built on first use."""
@@ -111,6 +126,10 @@ class Curation:
         return curate.drop_unlabeled(curate.restrict_tags(kept, vocab, name_col="tag"))
 
 
+def _staged(spark: SparkSession, root: str) -> Curation:
+    return Curation(spark, root, stage=work_dir(spark, "curation"))
+
+
 def restrict_to_eligible_tags(spark: SparkSession, root: str) -> DataFrame:
     """Each downloaded post's eligible tags, in order, repeats kept."""
     return Curation(spark, root).restricted.select("id", "tags")
@@ -118,22 +137,22 @@ def restrict_to_eligible_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def cap_posts_per_tag(spark: SparkSession, root: str) -> DataFrame:
     """Posts kept after limiting each capped tag to ``cap`` posts."""
-    return Curation(spark, root).kept.select("id", "tags")
+    return _staged(spark, root).kept.select("id", "tags")
 
 
 def surviving_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Eligible tags recounted over kept posts, minimum count applied again."""
-    return Curation(spark, root).counts.select("tag", "count")
+    return _staged(spark, root).counts.select("tag", "count")
 
 
 def build_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Surviving tags with dense indices in order of first appearance."""
-    return Curation(spark, root).vocab
+    return _staged(spark, root).vocab
 
 
 def ranked_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary ranked by count, ties by index."""
-    return curate.ranked_tags(Curation(spark, root).vocab)
+    return curate.ranked_tags(_staged(spark, root).vocab)
 
 
 def build_training_manifest(
@@ -147,24 +166,25 @@ def build_training_manifest(
 ) -> DataFrame:
     """Curates downloaded posts into the training manifest and writes it.
 
-    Writes below ``out``: ``kept`` (posts after capping), ``vocabulary``
-    (tag, idx, count: tag to index and index to tag), ``tag_counts`` (the
+    Writes below ``out``: ``eligible`` and ``restricted`` (shared
+    intermediate tables), ``kept`` (posts after capping), ``vocabulary``
+    (``table`` as Parquet and ``json`` as JSON lines of tag, idx and count,
+    mapping tags to indices and back), ``tag_counts`` (the
     vocabulary in ranked order), ``manifest`` (range-partitioned by id into
     ``partitions`` files) and ``summary`` (manifest and vocabulary sizes).
     Returns the written manifest.
     """
     out = out or work_dir(spark, "manifest")
-    steps = Curation(spark, root, min_count=min_count, cap=cap, seed=seed)
+    steps = Curation(spark, root, min_count=min_count, cap=cap, seed=seed, stage=out)
     kept = materialize(steps.kept, f"{out}/kept")
     counts = curate.surviving_counts(kept, min_count=min_count)
-    vocab = materialize(curate.build_vocabulary(counts), f"{out}/vocabulary")
+    vocab = write_vocabulary(curate.build_vocabulary(counts), f"{out}/vocabulary")
     curate.ranked_tags(vocab).orderBy("rank").write.mode("overwrite").json(f"{out}/tag_counts")
     manifest = steps.manifest(vocab=vocab, kept=kept).select("id", "tags", "file_extension")
-    manifest = manifest.repartitionByRange(partitions, "id")
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
-    manifest = spark.read.parquet(f"{out}/manifest")
-    summary = manifest.agg(F.count(F.lit(1)).alias("manifest_rows")).crossJoin(
-        vocab.agg(F.count(F.lit(1)).alias("vocab_size"))
+    manifest = write_manifest(manifest, f"{out}/manifest", partitions)
+    vocab_size = vocab.count()
+    summary = manifest.agg(F.count(F.lit(1)).alias("manifest_rows")).withColumn(
+        "vocab_size", F.lit(vocab_size).cast("long")
     )
     summary.write.mode("overwrite").json(f"{out}/summary")
     return manifest

@@ -19,3 +19,35 @@ def materialize(df: DataFrame, path: str, partitions: int | None = None) -> Data
 def append(df: DataFrame, path: str) -> None:
     """Adds the rows of ``df`` as new files of the table at ``path``."""
     df.write.mode("append").parquet(path)
+
+
+def write_manifest(manifest: DataFrame, path: str, partitions: int = 32) -> DataFrame:
+    """Writes the manifest range-partitioned by ``id`` into about ``partitions`` files.
+
+    Range partitioning keeps each file a contiguous id range, so later
+    lookups by id prune files by their min/max statistics.
+    """
+    manifest.repartitionByRange(partitions, "id").write.mode("overwrite").parquet(path)
+    return manifest.sparkSession.read.schema(manifest.schema).parquet(path)
+
+
+def write_vocabulary(vocab: DataFrame, path: str) -> DataFrame:
+    """Writes the vocabulary as Parquet (``{path}/table``) and JSON lines (``{path}/json``).
+
+    Each JSON line is ``{"idx": ..., "tag": ..., "count": ...}`` in index
+    order, so it maps tags to indices and indices to tags. The lines are
+    written by range, never gathered into one document or one task.
+    Returns the written table.
+    """
+    table = materialize(vocab.select("tag", "idx", "count"), f"{path}/table")
+    table.select("idx", "tag", "count").orderBy("idx").write.mode("overwrite").json(f"{path}/json")
+    return table
+
+
+def write_statistics(stats: DataFrame, path: str) -> DataFrame:
+    """Writes the one-row dataset statistics as one JSON file and returns it read back.
+
+    The input is a global aggregate (one row), so one output file is bounded.
+    """
+    stats.coalesce(1).write.mode("overwrite").json(path)
+    return stats.sparkSession.read.schema(stats.schema).json(path)

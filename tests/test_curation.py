@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.plans import curation
+from tagloom.sources.side_files import read_vocabulary
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -36,7 +37,10 @@ def test_refresh_and_manifest_write(spark, tmp_out, scale):
     assert again.count() == first_count
     manifest = curation.build_training_manifest(spark, root, out=tmp_out)
     assert_same(manifest, root, curation.BUILD_TRAINING_MANIFEST_SQL)
-    vocab = spark.read.parquet(f"{tmp_out}/vocabulary")
+    vocab = spark.read.parquet(f"{tmp_out}/vocabulary/table")
+    exported = read_vocabulary(spark, f"{tmp_out}/vocabulary")
+    assert sorted(map(tuple, exported.collect())) == sorted(map(tuple, vocab.select("tag", "idx", "count").collect()))
+    assert sorted(r["idx"] for r in exported.collect()) == list(range(vocab.count()))
     pairs = manifest.select(F.explode("tags").alias("tag")).groupBy("tag").count()
     joined = vocab.join(pairs.withColumnRenamed("count", "n"), "tag", "full")
     assert joined.where(F.col("n").isNull() | F.col("idx").isNull() | (F.col("n") != F.col("count"))).count() == 0
