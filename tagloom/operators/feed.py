@@ -43,8 +43,11 @@ def latest_good_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
     )
 
 
-def parse_pages(good: DataFrame) -> DataFrame:
-    """``url, tag, page, wellformed, posts``: one parsed row per fetched page."""
+def parse_pages(good: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``url, tag, page, wellformed, posts``: one parsed row per fetched page.
+
+    Columns named in ``keep`` are passed through after ``page``.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,17 +55,19 @@ def parse_pages(good: DataFrame) -> DataFrame:
             parsed = pa.array([parse_feed_page(b) for b in bodies], type=FEED_PAGE_TYPE)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("url"), batch.column("tag"), batch.column("page"),
+                 *[batch.column(c) for c in keep],
                  parsed.field("wellformed"), parsed.field("posts")],
-                names=["url", "tag", "page", "wellformed", "posts"],
+                names=["url", "tag", "page", *keep, "wellformed", "posts"],
             )
 
+    kept_fields = "".join(f"{good.schema[c].name} {good.schema[c].dataType.simpleString()}, " for c in keep)
     schema = (
-        "url string, tag string, page int, wellformed boolean, "
+        f"url string, tag string, page int, {kept_fields}wellformed boolean, "
         "posts array<struct<row_pos:int, id_text:string, "
         "attrs:array<struct<key:string, value:string>>>>"
     )
     ship_package(good.sparkSession)
-    return good.select("url", "tag", "page", "body").mapInArrow(parse, schema)
+    return good.select("url", "tag", "page", *keep, "body").mapInArrow(parse, schema)
 
 
 def raw_posts(parsed: DataFrame) -> DataFrame:
@@ -193,19 +198,44 @@ def rejects(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     return failed.unionByName(malformed).unionByName(bad)
 
 
-def completed_tags(pages: DataFrame, already: DataFrame) -> DataFrame:
-    """Tags all of whose stored pages have a well-formed latest good fetch.
+def page_status(pages: DataFrame) -> DataFrame:
+    """``tag, page, fetched_at, wellformed`` for every stored (tag, page).
 
-    Tags already in the resume log are left out.
+    ``fetched_at`` and ``wellformed`` describe the latest good fetch of the
+    page; a page without one has NULL ``fetched_at`` and ``wellformed`` false.
+    Statuses of several runs combine with ``completed_from_status``.
     """
     good = latest_good_fetch(pages.withColumn("_tp", F.struct("tag", "page")), key="_tp")
-    parsed = parse_pages(good.withColumn("url", F.lit(None).cast("string")))
-    ok_pages = parsed.where(F.col("wellformed")).select("tag", "page", F.lit(True).alias("_ok"))
-    every = pages.select("tag", "page").distinct().join(ok_pages, ["tag", "page"], "left")
+    parsed = parse_pages(good.withColumn("url", F.lit(None).cast("string")), keep=("fetched_at",))
+    ok_pages = parsed.select("tag", "page", "fetched_at", "wellformed")
+    every = pages.select("tag", "page").distinct()
+    return every.join(ok_pages, ["tag", "page"], "left").select(
+        "tag", "page", "fetched_at", F.coalesce(F.col("wellformed"), F.lit(False)).alias("wellformed")
+    )
+
+
+def completed_from_status(status: DataFrame, already: DataFrame) -> DataFrame:
+    """Tags all of whose pages are well-formed at their latest good fetch.
+
+    ``status`` may hold several rows per page (from several runs); the one
+    with the latest ``fetched_at`` decides. Tags in ``already`` are left out.
+    """
+    latest = F.max(F.struct(F.col("fetched_at"), F.col("wellformed"))).alias("_l")
+    per_page = status.groupBy("tag", "page").agg(latest).select(
+        "tag", F.coalesce(F.col("_l.wellformed") & F.col("_l.fetched_at").isNotNull(), F.lit(False)).alias("_ok")
+    )
     done = (
-        every.groupBy("tag")
-        .agg(F.bool_and(F.coalesce(F.col("_ok"), F.lit(False))).alias("_all"))
+        per_page.groupBy("tag")
+        .agg(F.bool_and("_ok").alias("_all"))
         .where(F.col("_all"))
         .select(F.col("tag").alias("tag_name"))
     )
     return done.join(already, "tag_name", "left_anti")
+
+
+def completed_tags(pages: DataFrame, already: DataFrame) -> DataFrame:
+    """Tags all of whose stored pages have a well-formed latest good fetch.
+
+    Tags already in the resume log are left out.
+    """
+    return completed_from_status(page_status(pages), already)
