@@ -74,55 +74,96 @@ def _chunks(data: bytes):
         pos = end + 4
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
-def _unfilter(raw: np.ndarray, rows: int, stride: int, bpp: int) -> np.ndarray:
-    """Undoes the per-scanline filters of one (sub-)image."""
-    lines = raw.reshape(rows, stride + 1)
-    kinds = lines[:, 0]
-    out = lines[:, 1:].astype(np.uint8).copy()
+def _unfilter_rows(data: np.ndarray, kinds: np.ndarray, stride: int, bpp: int) -> np.ndarray:
+    """Undoes the None, Sub and Up filters row by row (no Average or Paeth row)."""
+    out = data.astype(np.uint8).copy()
     prior = np.zeros(stride, dtype=np.uint8)
-    for y in range(rows):
+    for y in range(out.shape[0]):
         line = out[y]
-        kind = kinds[y]
-        if kind == 1:
+        if kinds[y] == 1:
             # Each byte adds the reconstructed byte one pixel to the left:
             # a running sum per byte lane, modulo 256.
             lanes = np.zeros(((stride + bpp - 1) // bpp) * bpp, dtype=np.uint8)
             lanes[:stride] = line
             lanes = np.cumsum(lanes.reshape(-1, bpp), axis=0, dtype=np.uint8)
             line[:] = lanes.reshape(-1)[:stride]
-        elif kind == 2:
+        elif kinds[y] == 2:
             line += prior
-        elif kind == 3:
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + up[x]) >> 1)) & 0xFF
-            line[:] = cur
-        elif kind == 4:
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
-            for x in range(stride):
-                if x >= bpp:
-                    pred = _paeth(int(cur[x - bpp]), int(up[x]), int(up[x - bpp]))
-                else:
-                    pred = int(up[x])
-                cur[x] = (cur[x] + pred) & 0xFF
-            line[:] = cur
-        elif kind != 0:
-            raise PngError("unknown filter type")
         prior = line
     return out
 
 
+# Cells (pixel x byte lane) of the skewed layout held at once by the
+# wavefront; bands of rows keep it near this size whatever the image shape.
+WAVEFRONT_CELLS = 1 << 23
+
+
+def _wavefront_band(data: np.ndarray, kinds: np.ndarray, prior: np.ndarray, n: int, bpp: int) -> np.ndarray:
+    """Reconstructs one band of rows whose previous row is ``prior``.
+
+    The skewed layout is diagonal-major, so each step reads and writes
+    contiguous memory.
+    """
+    rows = data.shape[0]
+    # Padded coordinates: row 0 holds ``prior`` and diagonal column x is the
+    # zero left border of row x; pixel (y, x) sits at diagonal x + y + 2, row y + 1.
+    ys = np.arange(rows)[:, None] + 1
+    cols = np.arange(n)[None, :] + ys + 1
+    skewed = np.zeros((rows + n + 2, rows + 1, bpp), dtype=np.int16)
+    skewed[1 : n + 1, 0] = prior.reshape(n, bpp)
+    filtered = np.zeros_like(skewed)
+    filtered[cols, ys] = data.reshape(rows, n, bpp)
+    kind = np.zeros((rows + 1, 1), dtype=np.int8)
+    kind[1:, 0] = kinds
+    for d in range(rows + n - 1):
+        y0, y1 = max(0, d - (n - 1)), min(rows - 1, d)
+        top, bottom, c = y0 + 1, y1 + 2, d + 2
+        left = skewed[c - 1, top:bottom]
+        up = skewed[c - 1, top - 1 : bottom - 1]
+        upleft = skewed[c - 2, top - 1 : bottom - 1]
+        k = kind[top:bottom]
+        p = left + up - upleft
+        pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - upleft)
+        paeth = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, upleft))
+        pred = np.where(
+            k == 1, left, np.where(k == 2, up, np.where(k == 3, (left + up) >> 1, np.where(k == 4, paeth, 0)))
+        )
+        skewed[c, top:bottom] = (filtered[c, top:bottom] + pred) & 0xFF
+    return skewed[cols, ys].reshape(rows, n * bpp).astype(np.uint8)
+
+
+def _unfilter_wavefront(data: np.ndarray, kinds: np.ndarray, stride: int, bpp: int) -> np.ndarray:
+    """Undoes any mix of the five filters, one anti-diagonal of pixels at a time.
+
+    A byte depends only on the reconstructed bytes one pixel to the left,
+    above and above-left, so all pixels with the same ``x + y`` can be
+    reconstructed together. In a skewed layout (column ``x + y``) each
+    anti-diagonal is one slice: about ``width + height`` vectorized steps per
+    band of rows instead of ``width * height`` interpreted ones.
+    """
+    rows, n = data.shape[0], stride // bpp
+    band = max(1, min(rows, n, WAVEFRONT_CELLS // ((2 * n + 2) * bpp)))
+    out = np.empty((rows, stride), dtype=np.uint8)
+    prior = np.zeros(stride, dtype=np.uint8)
+    for start in range(0, rows, band):
+        part = _wavefront_band(data[start : start + band], kinds[start : start + band], prior, n, bpp)
+        out[start : start + band] = part
+        prior = part[-1]
+    return out
+
+
+def _unfilter(raw: np.ndarray, rows: int, stride: int, bpp: int) -> np.ndarray:
+    """Undoes the per-scanline filters of one (sub-)image."""
+    lines = raw.reshape(rows, stride + 1)
+    kinds = lines[:, 0]
+    if int(kinds.max(initial=0)) > 4:
+        raise PngError("unknown filter type")
+    data = lines[:, 1:]
+    if np.isin(kinds, (3, 4)).any():
+        return _unfilter_wavefront(data, kinds, stride, bpp)
+    return _unfilter_rows(data, kinds, stride, bpp)
+
+
 def _samples(lines: np.ndarray, width: int, samples: int, depth: int) -> np.ndarray:
     """Scanline bytes to an ``rows x width x samples`` array of raw sample values."""
     rows = lines.shape[0]
