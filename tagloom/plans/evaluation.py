@@ -220,3 +220,31 @@ SELECT id, split, rank, (pos // {config.NANO_BATCH})::BIGINT AS nano_batch,
 FROM ({_SHARD_VALID_SQL})
 WHERE pos // {config.MICRO_BATCH} < (n // {config.WORLD_SIZE}) // {config.MICRO_BATCH}
 """
+
+# Both splits: train rows ordered by the seeded hash of (epoch 0, id), then id.
+_SHARD_ALL_SQL = f"""
+WITH o AS (
+  SELECT id, split,
+         row_number() OVER (
+           PARTITION BY split
+           ORDER BY CASE WHEN split = 'train'
+                         THEN ('0x' || substr(md5('{config.SEED}:shuffle:0:' || id::VARCHAR), 1, 15))::BIGINT
+                         ELSE 0 END, id
+         ) - 1 AS p,
+         count(*) OVER (PARTITION BY split) AS n
+  FROM image_features
+)
+SELECT id, split, 0 AS epoch, (p % {config.WORLD_SIZE})::INTEGER AS rank,
+       (p // {config.WORLD_SIZE})::BIGINT AS pos, n
+FROM o WHERE p < (n // {config.WORLD_SIZE}) * {config.WORLD_SIZE}
+"""
+
+SHARD_TRAINING_ROWS_SQL = f"SELECT id, split, epoch, rank, pos FROM ({_SHARD_ALL_SQL})"
+
+ASSIGN_TRAINING_BATCHES_SQL = f"""
+SELECT id, split, rank, (pos // {config.NANO_BATCH})::BIGINT AS nano_batch,
+       (pos // {config.MICRO_BATCH})::BIGINT AS micro_batch,
+       (pos // {config.MICRO_BATCH} // {config.GLOBAL_BATCH // config.WORLD_SIZE // config.MICRO_BATCH})::BIGINT AS step
+FROM ({_SHARD_ALL_SQL})
+WHERE pos // {config.MICRO_BATCH} < (n // {config.WORLD_SIZE}) // {config.MICRO_BATCH}
+"""

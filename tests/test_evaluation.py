@@ -17,6 +17,8 @@ CASES = [
     ("bce", jobs.validation_bce_loss, jobs.VALIDATION_BCE_LOSS_SQL),
     ("focal", jobs.focal_training_loss, jobs.FOCAL_TRAINING_LOSS_SQL),
     ("positions", jobs.read_split_positions, jobs.READ_SPLIT_POSITIONS_SQL),
+    ("shard", jobs.shard_training_rows, jobs.SHARD_TRAINING_ROWS_SQL),
+    ("batches", jobs.assign_training_batches, jobs.ASSIGN_TRAINING_BATCHES_SQL),
 ]
 
 
