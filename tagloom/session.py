@@ -26,9 +26,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Rows per Arrow batch sent to Python tasks: image files and pages are
-    # large rows, so batches stay small enough to hold in a worker.
+    # Rows and bytes per Arrow batch sent to Python tasks: image files and
+    # pages are large rows, so a batch is cut at 512 rows or 64 MiB, whichever
+    # comes first, and stays small enough to hold in a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 
