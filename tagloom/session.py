@@ -31,6 +31,12 @@ SESSION_SETTINGS = {
     # comes first, and stays small enough to hold in a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    # Rows per column batch of the vectorized Parquet reader (4096 by
+    # default). Stored image files and resized pixels are wide rows: 4096 of
+    # them can pass the 2 GiB limit of one column vector. 256 rows hold about
+    # 38 MiB of 224 x 224 pixels and stay under the limit for files up to
+    # about 8 MiB, while narrow scans stay vectorized.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
