@@ -7,7 +7,6 @@ catalog tables registered as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom import config, schemas
 from tagloom.operators import downloads, planning
