@@ -20,7 +20,8 @@ job's commit batches do; a page that arrives after its tag was logged does
 not remove the tag from the log.
 
 Written below ``out``: ``posts``, ``feed_rejects``, ``page_status`` and
-``completed_tags`` (each partitioned by ``batch``), plus the stream's
+``completed_tags`` (each partitioned by ``batch``), ``file_extensions`` (the
+list of extensions with post counts as of each batch), plus the stream's
 checkpoint in ``_checkpoint`` unless another folder is given.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom import schemas
-from tagloom.operators import feed
+from tagloom.operators import downloads, feed
 from tagloom.sources.run_info import read_run_info
 from tagloom.sources.tables import read_table
 
@@ -85,6 +86,16 @@ def ingest_micro_batch(
     _write(feed.new_catalog_rows(arrivals, known, splitter), f"{out}/posts", batch_id)
     _write(feed.rejects(pages, parsed), f"{out}/feed_rejects", batch_id)
 
+    # The file-extension list over the catalog as of this batch: a snapshot per
+    # batch, so a replay rewrites the same rows.
+    catalog = read_table(spark, root, "posts").select("file_extension").unionByName(
+        spark.read.schema(_with_batch(schemas.POSTS))
+        .parquet(f"{out}/posts")
+        .where(F.col("batch") <= F.lit(batch_id))
+        .select("file_extension")
+    )
+    _write(downloads.value_counts(catalog, "file_extension", "posts"), f"{out}/file_extensions", batch_id)
+
     # Completion is judged over every page seen so far, after the posts are stored.
     _write(feed.page_status(pages), f"{out}/page_status", batch_id)
     status = spark.read.schema(_with_batch(_STATUS)).parquet(f"{out}/page_status").where(
@@ -135,6 +146,13 @@ def ingested_posts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(_with_batch(schemas.POSTS)).parquet(f"{out}/posts").select(*schemas.POST_COLUMNS)
 
 
+def file_extensions(spark: SparkSession, out: str) -> DataFrame:
+    """The file-extension list as of the latest batch."""
+    table = spark.read.parquet(f"{out}/file_extensions")
+    latest = table.agg(F.max("batch")).first()[0]
+    return table.where(F.col("batch") == F.lit(latest)).select("file_extension", "posts")
+
+
 def logged_tags(spark: SparkSession, out: str) -> DataFrame:
     """Tags the stream has logged as completed."""
     return spark.read.schema(_with_batch(schemas.COMPLETED_TAGS)).parquet(f"{out}/completed_tags").select(
