@@ -21,6 +21,7 @@ from tagloom.operators import curate
 from tagloom.session import work_dir
 from tagloom.sinks import materialize, write_manifest, write_vocabulary
 from tagloom.sources.run_info import read_run_info
+from tagloom.sources.side_files import read_vocabulary
 from tagloom.sources.tables import read_table
 
 
@@ -150,6 +151,18 @@ def build_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return _staged(spark, root).vocab
 
 
+def export_tag_vocabulary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The vocabulary written as its side files below ``out`` and read back from the JSON lines.
+
+    ``vocabulary/table`` is Parquet and ``vocabulary/json`` holds one
+    ``{"idx", "tag", "count"}`` object per line in index order.
+    """
+    out = out or work_dir(spark, "vocabulary")
+    steps = Curation(spark, root, stage=out)
+    write_vocabulary(steps.vocab, f"{out}/vocabulary")
+    return read_vocabulary(spark, f"{out}/vocabulary")
+
+
 def ranked_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary ranked by count, ties by index."""
     return curate.ranked_tags(_staged(spark, root).vocab)
@@ -254,6 +267,9 @@ RESTRICT_TO_ELIGIBLE_TAGS_SQL = _CURATION_CTES + "SELECT id, tags FROM restricte
 CAP_POSTS_PER_TAG_SQL = _CURATION_CTES + "SELECT id, tags FROM kept"
 SURVIVING_TAG_COUNTS_SQL = _CURATION_CTES + "SELECT tag, count FROM surv"
 BUILD_TAG_VOCABULARY_SQL = _CURATION_CTES + "SELECT tag, idx, count FROM vocab"
+
+# The exported side file holds exactly the vocabulary.
+EXPORT_TAG_VOCABULARY_SQL = BUILD_TAG_VOCABULARY_SQL
 RANKED_TAG_COUNTS_SQL = (
     _CURATION_CTES
     + "SELECT (row_number() OVER (ORDER BY count DESC, idx))::INTEGER AS rank, tag, idx, count FROM vocab"

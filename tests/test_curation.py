@@ -16,6 +16,7 @@ CASES = [
     ("cap", curation.cap_posts_per_tag, curation.CAP_POSTS_PER_TAG_SQL),
     ("surviving", curation.surviving_tag_counts, curation.SURVIVING_TAG_COUNTS_SQL),
     ("vocabulary", curation.build_tag_vocabulary, curation.BUILD_TAG_VOCABULARY_SQL),
+    ("exported_vocabulary", curation.export_tag_vocabulary, curation.EXPORT_TAG_VOCABULARY_SQL),
     ("ranked", curation.ranked_tag_counts, curation.RANKED_TAG_COUNTS_SQL),
 ]
 
