@@ -7,9 +7,10 @@ appearance, and keep posts that still carry a vocabulary tag.
 
 Every step is a built-in expression, join or aggregation. Tag-level tables
 (frequencies, eligible and capped tags, the vocabulary) are small next to the
-(post, tag) pairs; adaptive execution broadcasts them once their size is
-measured, so the pairs are never shuffled by tag, and the counts use partial
-aggregation, so a tag on a third of all posts costs no more than any other.
+(post, tag) pairs: restricting posts to a small tag set filters each array in
+place, joins against tag tables are broadcast once their size is measured,
+and the counts use partial aggregation, so a tag on a third of all posts
+costs no more than any other.
 """
 
 from __future__ import annotations
@@ -79,17 +80,38 @@ def capped_tags(
     )
 
 
-def restrict_tags(posts: DataFrame, allowed: DataFrame, name_col: str = "name") -> DataFrame:
+# Allowed-tag sets up to this size are shipped inside the plan and applied to
+# each post's array in place; larger sets are joined against the exploded tags.
+INLINE_TAG_LIMIT = 100_000
+
+
+def restrict_tags(
+    posts: DataFrame,
+    allowed: DataFrame,
+    name_col: str = "name",
+    inline_limit: int = INLINE_TAG_LIMIT,
+) -> DataFrame:
     """Keeps each post's tags that are in ``allowed``, in order, repeats kept.
 
     Every input post is output, with ``[]`` when none of its tags is
     allowed. Columns other than ``id`` and ``tags`` pass through.
+
+    The allowed set is a tag-level table. When it holds at most
+    ``inline_limit`` names (checked by fetching at most one more), the names
+    go into the plan as a hash set and every array is filtered where it
+    lies: no (post, tag) pair is exploded or shuffled. Otherwise the pairs
+    are joined against the set and regrouped by post.
     """
+    names = allowed.select(F.col(name_col).alias("_tag")).where(F.col("_tag").isNotNull()).distinct()
+    few = [r["_tag"] for r in names.limit(inline_limit + 1).collect()]
+    if len(few) <= inline_limit:
+        kept = F.filter("tags", lambda t: t.isin(few)) if few else F.array().cast("array<string>")
+        return posts.withColumn("tags", F.coalesce(kept, F.array().cast("array<string>")))
     extra = [c for c in posts.columns if c not in ("id", "tags")]
-    names = allowed.select(F.col(name_col).alias("_tag"), F.lit(True).alias("_ok")).distinct()
+    flagged = names.withColumn("_ok", F.lit(True))
     pairs = posts.select(
         "id", *extra, F.posexplode_outer("tags").alias("_pos", "_tag")
-    ).join(names, "_tag", "left")
+    ).join(flagged, "_tag", "left")
     kept = F.array_sort(
         F.collect_list(F.when(F.col("_ok"), F.struct(F.col("_pos"), F.col("_tag"))))
     )

@@ -9,6 +9,7 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tagloom.operators import curate
 
@@ -98,3 +99,25 @@ def test_vocabulary_is_dense_first_appearance(spark, lists, min_count):
     got = {r["tag"]: (r["idx"], r["count"]) for r in vocab.collect()}
     assert got == _brute_vocab(posts, min_count)
     assert sorted(i for i, _ in got.values()) == list(range(len(got)))
+
+
+def test_restrict_in_place_equals_join_path(spark):
+    # Made-up posts: repeats, empty tokens, a NULL element and a NULL array.
+    posts = _skewed_posts(n=400, seed=3) + [(1, ["g1", "", "g1", None, "zz"]), (2, None), (3, [])]
+    df = spark.createDataFrame(posts, "id long, tags array<string>").withColumn("file_extension", F.lit("png"))
+    allowed = spark.createDataFrame(
+        [(f"g{i}",) for i in range(0, 41, 3)] + [("g1",), ("hot_artist",), ("",), (None,)], "name string"
+    )
+
+    def rows(out):
+        return sorted((r["id"], tuple(r["tags"]), r["file_extension"]) for r in out.collect())
+
+    inline = curate.restrict_tags(df, allowed)
+    joined = curate.restrict_tags(df, allowed, inline_limit=0)
+    assert rows(inline) == rows(joined)
+    plan = inline._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "INSET" in plan.upper()
+    by_id = {r[0]: r[1] for r in rows(inline)}
+    assert by_id[1] == ("g1", "", "g1") and by_id[2] == () and by_id[3] == ()
+    none = spark.createDataFrame([], "name string")
+    assert all(r["tags"] == [] for r in curate.restrict_tags(df, none).collect())
