@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagloom import config
 from tagloom.functions.hashing import seeded_hash
-from tagloom.functions.tags import split_tags
+from tagloom.functions.tags import keep_tags_in, split_tags
 from tagloom.operators.ordering import with_global_position
 
 
@@ -105,7 +105,7 @@ def restrict_tags(
     names = allowed.select(F.col(name_col).alias("_tag")).where(F.col("_tag").isNotNull()).distinct()
     few = [r["_tag"] for r in names.limit(inline_limit + 1).collect()]
     if len(few) <= inline_limit:
-        kept = F.filter("tags", lambda t: t.isin(few)) if few else F.array().cast("array<string>")
+        kept = keep_tags_in("tags", few)
         return posts.withColumn("tags", F.coalesce(kept, F.array().cast("array<string>")))
     extra = [c for c in posts.columns if c not in ("id", "tags")]
     flagged = names.withColumn("_ok", F.lit(True))

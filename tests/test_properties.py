@@ -121,3 +121,12 @@ def test_restrict_in_place_equals_join_path(spark):
     assert by_id[1] == ("g1", "", "g1") and by_id[2] == () and by_id[3] == ()
     none = spark.createDataFrame([], "name string")
     assert all(r["tags"] == [] for r in curate.restrict_tags(df, none).collect())
+
+
+def test_tag_names_with_quotes_and_controls_survive_the_set(spark):
+    # Made-up tag names that need escaping inside a SQL string literal.
+    odd = ["it's", "a\\b", "é", "x\ty", "line\nbreak", "''", "\\", "😀"]
+    df = spark.createDataFrame([(1, odd + ["drop"]), (2, ["drop", odd[0]])], "id long, tags array<string>")
+    allowed = spark.createDataFrame([(n,) for n in odd], "name string")
+    got = {r["id"]: r["tags"] for r in curate.restrict_tags(df, allowed).collect()}
+    assert got == {1: odd, 2: [odd[0]]}
