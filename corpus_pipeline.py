@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.decontamination import drop_contaminated
 from tagloom.llm.languages import UNDETERMINED, fit_languages, identify_languages
+from tagloom.llm.ngram_join import drop_near_duplicates
 from tagloom.llm.sentencepieces import encode_texts, read_model
 from tagloom.session import configure, work_dir
 
@@ -21,6 +22,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data: str) -> DataFram
     return named.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    configure(spark)
+    return drop_near_duplicates(docs)
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     configure(spark)
@@ -35,6 +42,7 @@ def encode(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 STAGES = [
     ("language ID", keep_identified),
+    ("near duplicates", keep_one_of_each),
     ("benchmark decontamination", drop_benchmark_copies),
     ("SentencePiece encoding", encode),
 ]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.columns import add_columns, texts
+from tagloom.llm.words import normalized_words
 from tagloom.session import configure
 
 WINDOW_WORDS = 10
@@ -25,18 +26,9 @@ WINDOW_WORDS = 10
 #: takes about 100 bytes of index for each word of text.
 BLOCK_BYTES = 4 << 20
 
-_LETTERS = b"0123456789abcdefghijklmnopqrstuvwxyz"
-_NORMALIZED = bytes(
-    b if b >= 0x80 or b in _LETTERS else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
-)
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
-def normalized_words(text: str | None) -> list[bytes]:
-    """Words of ASCII digits and letters, lower-cased, and of all other non-ASCII characters."""
-    return text.encode().translate(_NORMALIZED).split() if text else []
-
-
 @dataclass
 class WindowSet:
     """All windows of one length: ids of their words, rolling hashes in order, owners."""
