@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.decontamination import drop_contaminated
 from tagloom.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from tagloom.llm.ngram_join import drop_near_duplicates
+from tagloom.llm.repeated_bytes import remove_repeated_bytes
 from tagloom.llm.sentencepieces import encode_texts, read_model
 from tagloom.session import configure, work_dir
 
@@ -28,6 +29,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data: str) -> DataFra
     return drop_near_duplicates(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """Documents without the long passages that occur more than once among them."""
+    configure(spark)
+    return remove_repeated_bytes(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     configure(spark)
@@ -43,6 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 STAGES = [
     ("language ID", keep_identified),
     ("near duplicates", keep_one_of_each),
+    ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", drop_benchmark_copies),
     ("SentencePiece encoding", encode),
 ]

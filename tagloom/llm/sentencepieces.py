@@ -81,7 +81,7 @@ class Transducer(dict):
     """Composes normalised text with a model.
 
     As a mapping it gives the ids, as int32 bytes, of a word behind one space
-    mark, and remembers the words in use.
+    mark, or without it for a key ``(word,)``, and remembers the words in use.
     """
 
     def __init__(self, model: PieceModel):
@@ -97,6 +97,11 @@ class Transducer(dict):
         self.worst = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         # No piece reaches across the start of a run of spaces in most models.
         self.separable = not any(SPACE in p.lstrip(SPACE) for p in model.ids)
+        # A word may also be cut at line breaks that no longer piece holds, and
+        # before a final mark that never follows a letter within a piece.
+        self.breaks = not any("\n" in p for p in model.ids)
+        inner = {b for p in model.ids for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.closing = {c for c in ",.;:!?" if c not in inner}
 
     def merged(self, text: str) -> list[str]:
         """BPE by its definition: join the best-scored neighbours, the leftmost of equals, until none join."""
@@ -174,16 +179,28 @@ class Transducer(dict):
             out += [number] if number is not None else [self.model.byte_ids[b] for b in piece.encode()]
         return np.array(out, dtype=np.int32).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.older.get(word)
+    def __missing__(self, key: str | tuple[str]) -> bytes:
+        found = self.older.get(key)
         if found is None:
-            found = self.emit(SPACE + word)
+            found = self.cut(key)
         if len(self) >= _REMEMBERED:  # words still in use come back from the older half
             self.older = dict(self)
             self.clear()
-        self[word] = found
+        self[key] = found
         return found
 
+    def cut(self, key: str | tuple[str]) -> bytes:
+        """Ids of a word, put together from its parts where no piece reaches across."""
+        marked = isinstance(key, str)
+        word = key if marked else key[0]
+        if self.breaks and "\n" in word:
+            head, *lines = word.split("\n")
+            end = self.emit("\n")
+            return b"".join([self[head if marked else (head,)], *(end + self[(line,)] for line in lines)])
+        if word[-1:] in self.closing and word[-2:-1].isalpha():
+            return self[word[:-1] if marked else (word[:-1],)] + self.emit(word[-1])
+        return self.emit(SPACE + word if marked else word)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
         if not text:
