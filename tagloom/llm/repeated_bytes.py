@@ -31,11 +31,13 @@ from tagloom.session import configure, work_dir
 
 WINDOW_BYTES = 200
 GRAM_BYTES = 40
-#: Segments whose windows one task compares, about 300 bytes each. Digits with
-#: more kinds of segments have their windows compared by a shuffle instead.
-TASK_SEGMENTS = 50_000
+#: Segments whose windows a task compares on average. A segment has about 70.
+TASK_SEGMENTS = 10_000
+#: Kinds of segments behind one digit up to which they share a task. The windows
+#: of larger groups are compared by a shuffle instead.
+GROUP_SEGMENTS = 50_000
 #: A table up to this stored size is sent to all executors instead of shuffling the texts to it.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 10 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(30)
@@ -95,13 +97,11 @@ def segments(raw: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
 
 def repeated_windows(held: list[bytes], digits: np.ndarray, length: int) -> list[list[dict]]:
     """Per segment, the runs of windows that another segment of the same digit, or itself, repeats."""
-    sizes = np.fromiter(map(len, held), np.int64, len(held))
-    ends = np.cumsum(sizes)
-    hashes = RollingHash(np.frombuffer(b"".join(held), dtype=np.uint8)).all(length)
-    counts = sizes - length + 1
-    owner = np.repeat(np.arange(len(held)), counts)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    keys = hashes[(ends - sizes)[owner] + offset] ^ digits.view(np.uint64)[owner]
+    counts = np.fromiter(map(len, held), np.int64, len(held)) - length + 1
+    owner = np.repeat(np.arange(len(held), dtype=np.int32), counts)
+    offset = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+    keys = [RollingHash(np.frombuffer(raw, dtype=np.uint8)).all(length) for raw in held]
+    keys = np.concatenate([*keys, np.empty(0, np.uint64)]) ^ digits.view(np.uint64)[owner]
     _, kind, times = np.unique(keys, return_inverse=True, return_counts=True)
     found = np.flatnonzero(times[kind] > 1)
     runs: list[list[dict]] = [[] for _ in held]
@@ -206,14 +206,14 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
         return table.select(["id", "text_hash", "start"]).append_column("runs", pa.array(runs, kind))
 
     near = (
-        held.where(F.col("kinds") <= TASK_SEGMENTS)
+        held.where(F.col("kinds") <= GROUP_SEGMENTS)
         .groupBy(F.pmod(F.xxhash64("digit"), F.lit(tasks)).alias("task"))
         .applyInArrow(compare, "id bigint, text_hash bigint, start int, runs array<struct<skip: int, count: int>>")
         .select("id", "text_hash", "start", F.inline("runs"))
         .select("id", "text_hash", (F.col("start") + F.col("skip")).alias("start"), "count")
     )
     windows = (
-        held.where(F.col("kinds") > TASK_SEGMENTS)
+        held.where(F.col("kinds") > GROUP_SEGMENTS)
         .withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
         .select("id", "text_hash", F.col("start") + F.col("skip"), F.md5(F.substring("bytes", F.col("skip") + 1, F.lit(length))))
         .toDF("id", "text_hash", "start", "window")
