@@ -177,9 +177,10 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
     cut = add_columns(keyed.select("id", "text_hash", "text"), parts, task, keep=["id", "text_hash"])
     cut = cut.select("id", "text_hash", F.inline("parts"))
 
-    # First pass: digits that occur once end here.
+    # First pass: digits that occur once end here. With the others in a table of
+    # their own, the join can split the rows of a very common digit over tasks.
     digits = cut.groupBy("digit").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digit")
-    alike = written(cut.join(digits, "digit"), "alike")
+    alike = written(cut.join(written(digits, "digits"), "digit"), "alike")
 
     # Second pass: kinds of segments, by all of their bytes.
     kinds = written(
