@@ -18,7 +18,7 @@ END = "<|im_end|>"
 
 def _plain(text: Column) -> Column:
     """``text`` with the turn markers inside it made harmless by a backslash: ``<\\|im_end|>``."""
-    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", r"<\\\\|$1|>")
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", r"<\\|$1|>")
 
 
 def rotate_perspectives(turns: DataFrame, system_role: str = "system") -> DataFrame:
