@@ -30,8 +30,9 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _downloaded(spark: SparkSession, root: str) -> DataFrame:
+    splitter = read_run_info(spark, root).tag_splitter
     return curate.downloaded_posts(
-        _posts(spark, root), read_table(spark, root, "download_ledger")
+        _posts(spark, root), read_table(spark, root, "download_ledger"), splitter
     )
 
 

@@ -82,6 +82,12 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that Spark reads it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/tagloom/{name}-{uuid.uuid4().hex[:12]}"

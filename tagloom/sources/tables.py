@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
+from tagloom.session import path_exists
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of catalog table ``name`` below ``root``.
 
     A table is either one Parquet file ``{name}.parquet`` or a folder of
     Parquet files ``{name}/`` (what the jobs write).
     """
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" not in root and not os.path.exists(single):
+    if not path_exists(spark, single):
         return f"{root.rstrip('/')}/{name}"
     return single
 
@@ -30,4 +29,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = schemas.TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(spark, root, name))

@@ -48,3 +48,18 @@ def test_refresh_and_manifest_write(spark, tmp_out, scale):
     summary = spark.read.json(f"{tmp_out}/summary").first()
     assert summary["manifest_rows"] == manifest.count()
     assert summary["vocab_size"] == vocab.count()
+
+
+def test_posts_are_cut_at_the_stored_splitter(spark, tmp_out):
+    root = data_root("sf0.001")
+    for name in ("posts", "download_ledger", "run_info"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "posts":
+            table = table.withColumn("tags", F.replace("tags", F.lit("||"), F.lit(";;")))
+        if name == "run_info":
+            table = table.withColumn("tag_splitter", F.lit(";;"))
+        table.write.parquet(f"{tmp_out}/{name}")
+    # Folders written by jobs are found through a URI as well.
+    moved = curation.downloaded_posts(spark, f"file://{tmp_out}")
+    stored = curation.downloaded_posts(spark, root)
+    assert sorted(map(str, moved.select("id", "tags").collect())) == sorted(map(str, stored.select("id", "tags").collect()))
