@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ TRAINING_DOCUMENTS = 2_000
 ABSENT = -7.0
 #: Words that count as independent evidence at most when votes become a probability.
 EVIDENCE_WORDS = 20
-_REMEMBERED = 200_000
+#: Unseen words whose n-grams a task remembers.
+_REMEMBERED = 100_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -47,49 +49,47 @@ def _grams(word: str, length: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log10 frequencies by language of words and of n-grams by their length."""
+    """Log10 frequencies by language, one row for each known word and n-gram; row 0 is for unknown ones."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
-    remembered: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def vote(self, word: str) -> np.ndarray:
-        """Log10 frequency of a word in each language, through n-grams if it is unknown."""
-        known = self.words.get(word)
-        if known is None:
-            known = self.remembered.get(word)
-        if known is None:
-            known = np.full(len(self.languages), ABSENT, dtype=np.float32)
-            for length in range(LONGEST_GRAM, 0, -1):
-                table = self.grams[length]
-                found = [table[g] for g in _grams(word, length) if g in table]
-                if found:
-                    known = np.mean(found, axis=0, dtype=np.float32)
-                    break
+    frequencies: np.ndarray
+    words: dict[str, tuple[int, ...]]
+    #: Rows of n-grams by their length, the longest first.
+    grams: dict[int, dict[str, int]]
+    remembered: dict[str, tuple[int, ...]] = field(default_factory=dict)
+
+    def fallback(self, word: str) -> tuple[int, ...]:
+        """Rows of the longest n-grams known of a word that was never seen."""
+        rows = self.remembered.get(word)
+        if rows is None:
+            found = ([table[g] for g in _grams(word, n) if g in table] for n, table in self.grams.items())
+            rows = tuple(next(filter(None, found), (0,)))
             if len(self.remembered) >= _REMEMBERED:
                 self.remembered.clear()
-            self.remembered[word] = known
-        return known
+            self.remembered[word] = rows
+        return rows
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability among the known ones; ``und`` and 0 without letters."""
         counts = Counter(words_of(text))
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
+        rows = [self.words.get(w) or self.fallback(w) for w in counts]
+        sizes = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
         times = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
-        votes = times @ np.array([self.vote(w) for w in counts], dtype=np.float64) / times.sum()
+        shares = np.repeat(times / sizes, sizes)
+        places = np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=len(shares))
+        votes = shares @ self.frequencies[places] / times.sum()
         best = int(votes.argmax())
         odds = 10.0 ** ((votes - votes[best]) * min(times.sum(), EVIDENCE_WORDS))
         return self.languages[best], float(1 / odds.sum())
 
 
-def _frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    totals = np.maximum(np.sum(list(counts.values()), axis=0), 1)
+def _frequencies(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """Log10 shares of the counts in those of their language, one row per key."""
+    table = np.array(list(counts.values()))
     with np.errstate(divide="ignore"):
-        return {k: np.maximum(np.log10(v / totals), ABSENT).astype(np.float32) for k, v in counts.items()}
+        return np.maximum(np.log10(table / np.maximum(table.sum(axis=0), 1)), ABSENT)
 
 
 def build_model(word_counts: list[tuple[str, str, int]]) -> LanguageModel:
@@ -98,12 +98,21 @@ def build_model(word_counts: list[tuple[str, str, int]]) -> LanguageModel:
     column = {lang: k for k, lang in enumerate(languages)}
     zero = lambda: np.zeros(len(languages))
     words, grams = defaultdict(zero), {n: defaultdict(zero) for n in range(1, LONGEST_GRAM + 1)}
-    for lang, word, count in word_counts:
-        words[word][column[lang]] += count
+    for lang, word, times in word_counts:
+        words[word][column[lang]] += times
         for length, table in grams.items():
             for gram in _grams(word, length):
-                table[gram][column[lang]] += count
-    return LanguageModel(languages, _frequencies(words), {n: _frequencies(t) for n, t in grams.items()})
+                table[gram][column[lang]] += times
+    tables = [words, *(grams[n] for n in sorted(grams, reverse=True))]
+    row = count(1)
+    placed = [{key: next(row) for key in table} for table in tables]
+    frequencies = [np.full((1, len(languages)), ABSENT), *(_frequencies(t) for t in tables if t)]
+    return LanguageModel(
+        languages,
+        np.concatenate(frequencies),
+        {word: (at,) for word, at in placed[0].items()},
+        dict(zip(sorted(grams, reverse=True), placed[1:], strict=True)),
+    )
 
 
 def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -118,8 +127,8 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> L
     if not sizes:
         return build_model([])
     drawn = F.lit(False)
-    for lang, count in sizes:
-        share = min(1.0, documents / count)
+    for lang, size in sizes:
+        share = min(1.0, documents / size)
         drawn |= (F.col("lang") == lang) & hash_below("language sample", F.col("doc_id"), 0, share)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")
     counts = labelled.where(drawn).select("lang", word).where("word != ''").groupBy("lang", "word").count()
