@@ -120,6 +120,10 @@ def restrict_tags(
     )
 
 
+# Hashes have 60 bits; their first 16 name the range in which posts are counted.
+CAP_RANGE_SHIFT = 44
+
+
 def cap_per_tag(
     posts: DataFrame,
     capped: DataFrame,
@@ -135,26 +139,31 @@ def cap_per_tag(
     uniform sample of exactly ``cap`` posts. The choice depends only on the
     seed and the data.
 
-    Only each tag's ``cap``-th post is needed as a cutoff, so the ranking is
-    a group limit: every task keeps its ``cap`` best posts per tag before the
-    shuffle, and a tag on a third of all posts sends at most ``cap`` rows per
-    task. The cutoffs (one row per capped tag) then filter the pairs where
-    they lie.
+    Only each tag's ``cap``-th post is needed as a cutoff. Posts are counted
+    per tag and range of hashes; a running sum finds the range that holds the
+    cutoff, and only that range is ranked, so no task sorts the posts of a tag
+    that a third of them carry. The cutoffs (one row per capped tag) then
+    filter the pairs where they lie.
     """
-    spark = posts.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if threshold < cap:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(cap))
     names = capped.select(F.col("name").alias("tag"))
     pairs = (
         posts.select("id", F.explode(F.array_distinct("tags")).alias("tag"))
         .join(names, "tag", "left_semi")
         .withColumn("h", seeded_hash("cap", F.col("id"), seed))
+        .withColumn("range", F.shiftright("h", CAP_RANGE_SHIFT))
+    )
+    counts = pairs.groupBy("tag", "range").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("tag").orderBy("range"))
+    cut_ranges = (
+        counts.withColumn("left", F.lit(cap) - upto + F.col("n"))
+        .where((F.col("left") > 0) & (F.col("left") <= F.col("n")))
+        .select("tag", "range", "left")
     )
     order = Window.partitionBy("tag").orderBy("h", "id")
     cutoffs = (
-        pairs.withColumn("rn", F.row_number().over(order))
-        .where(F.col("rn") == F.lit(cap))
+        pairs.join(cut_ranges, ["tag", "range"])
+        .withColumn("rn", F.row_number().over(order))
+        .where(F.col("rn") == F.col("left"))
         .select("tag", F.col("h").alias("cut_h"), F.col("id").alias("cut_id"))
     )
     beyond = (F.col("h") > F.col("cut_h")) | (

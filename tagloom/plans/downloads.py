@@ -14,13 +14,12 @@ from tagloom import config
 from tagloom.operators import downloads
 from tagloom.session import work_dir
 from tagloom.sinks import append, materialize
-from tagloom.sources.tables import read_table
+from tagloom.sources.tables import read_table, read_with_appended
 
 
-def _work(spark: SparkSession, root: str) -> DataFrame:
-    return downloads.pending_downloads(
-        read_table(spark, root, "posts"), read_table(spark, root, "download_ledger")
-    )
+def _work(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    ledger = read_with_appended(spark, root, out or root, "download_ledger")
+    return downloads.pending_downloads(read_table(spark, root, "posts"), ledger)
 
 
 def plan_image_downloads(spark: SparkSession, root: str) -> DataFrame:
@@ -36,12 +35,13 @@ def retry_timed_out_downloads(spark: SparkSession, root: str) -> DataFrame:
 def refused_download_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ledger rows for pending posts with a refused extension, appended to the ledger.
 
+    Posts with a row in the ledger below ``root`` or ``out`` are left out.
     The rows are staged first, so the returned table does not change once
     the ledger it was computed from has grown.
     """
     out = out or work_dir(spark, "ledger")
     rows = materialize(
-        downloads.refused_rows(_work(spark, root)), f"{out}/_staging/refused-{uuid.uuid4().hex}"
+        downloads.refused_rows(_work(spark, root, out)), f"{out}/_staging/refused-{uuid.uuid4().hex}"
     )
     append(rows, f"{out}/download_ledger")
     return rows

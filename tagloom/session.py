@@ -88,6 +88,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths, with or without a scheme, name the same place."""
+
+    def full(path: str) -> str:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+    return full(one) == full(other)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/tagloom/{name}-{uuid.uuid4().hex[:12]}"

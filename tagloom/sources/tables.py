@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
-from tagloom.session import path_exists
+from tagloom.session import path_exists, same_path
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -30,3 +30,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(spark, root, name))
+
+
+def read_with_appended(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
+    """Catalog table ``name`` below ``root`` with the rows that jobs appended below ``out``.
+
+    The two folders may be the same; then each row is read once.
+    """
+    stored = read_table(spark, root, name)
+    appended = f"{out.rstrip('/')}/{name}"
+    if not path_exists(spark, appended) or same_path(spark, appended, table_path(spark, root, name)):
+        return stored
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(appended))

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.functions.hashing import seeded_hash
+from tagloom.operators.curate import cap_per_tag, capped_tags
 from tagloom.plans import curation
 from tagloom.sources.side_files import read_vocabulary
 from tests.conftest import data_root
@@ -63,3 +65,24 @@ def test_posts_are_cut_at_the_stored_splitter(spark, tmp_out):
     moved = curation.downloaded_posts(spark, f"file://{tmp_out}")
     stored = curation.downloaded_posts(spark, root)
     assert sorted(map(str, moved.select("id", "tags").collect())) == sorted(map(str, stored.select("id", "tags").collect()))
+
+
+def test_capped_tags_by_type_and_count(spark):
+    # Made-up counts: above, at and below the cap, of capped, other and unknown types.
+    rows = [("a", 6, "artist"), ("b", 5, "artist"), ("c", 9, None), ("d", 9, "other"), ("e", 7, "artist")]
+    tags = spark.createDataFrame(rows, "name string, count long, type string")
+    assert sorted(r["name"] for r in capped_tags(tags, capped_types=["artist"], cap=5).collect()) == ["a", "e"]
+
+
+@pytest.mark.parametrize("cap", [1, 7, 40, 100])
+def test_cap_keeps_the_first_posts_by_hash(spark, cap):
+    posts = spark.range(100).select("id", F.expr("if(id % 3 = 0, array('x', 'y', 'x'), array('y'))").alias("tags"))
+    posts = posts.union(spark.createDataFrame([(200, ["z"]), (201, [])], posts.schema))
+    tags = spark.createDataFrame([("x",), ("y",)], "name string")
+    hashed = posts.select("id", "tags", seeded_hash("cap", F.col("id"), 3).alias("h")).collect()
+    refused = set()
+    for tag in ("x", "y"):
+        ranked = sorted((r["h"], r["id"]) for r in hashed if tag in r["tags"])
+        refused |= {i for _, i in ranked[cap:]}
+    kept = cap_per_tag(posts, tags, cap=cap, seed=3).collect()
+    assert sorted(r["id"] for r in kept) == sorted({r["id"] for r in hashed} - refused)

@@ -112,6 +112,17 @@ def test_completed_and_resume(spark, feed_root):
     assert pending == ["cat", "eve"]
 
 
+def test_completed_tags_are_logged_once(spark, feed_root):
+    assert jobs.mark_completed_tags(spark, feed_root, out=feed_root).count() == 2
+    assert jobs.mark_completed_tags(spark, feed_root, out=f"file://{feed_root}").count() == 0
+    assert sorted(r["tag_name"] for r in spark.read.parquet(f"{feed_root}/completed_tags").collect()) == ["ann", "bob", "zzz"]
+
+
+def test_ingest_into_the_catalog_itself_counts_posts_once(spark, feed_root):
+    jobs.ingest_feed_posts(spark, feed_root, out=feed_root)
+    assert spark.read.parquet(f"{feed_root}/file_extensions").agg(F.sum("posts")).first()[0] == 3
+
+
 def test_ingest_is_incremental(spark, feed_root):
     out = f"{feed_root}/delta"
     fresh = jobs.ingest_feed_posts(spark, feed_root, out=out)
@@ -123,6 +134,7 @@ def test_ingest_is_incremental(spark, feed_root):
     assert spark.read.parquet(f"{out}/feed_rejects").count() == 5
     again = jobs.ingest_feed_posts(spark, feed_root, out=out)
     assert again.count() == 0
+    assert spark.read.parquet(f"{out}/feed_rejects").count() == 5
     assert spark.read.parquet(f"{out}/posts").count() == 2
     assert spark.read.parquet(f"{out}/completed_tags").count() == 2
 
