@@ -58,8 +58,10 @@ def test_ledger_filter_and_columns_reach_the_scan(spark):
     assert posts_scan and all("md5" not in s and "score" not in s for s in posts_scan)
 
 
-def test_cap_limits_each_tag_before_the_shuffle(spark):
+def test_cap_ranks_only_the_range_with_the_cutoff(spark):
     plan = _plan(curation.cap_posts_per_tag(spark, data_root("sf0.01")))
-    # A partial group limit below the exchange keeps at most ``cap`` rows per
-    # tag and task, so a tag on a third of all posts moves no more than others.
-    assert plan.count("WindowGroupLimit") >= 2
+    # Posts are counted per tag and range of hashes before a shuffle, and ranked
+    # only after the join that keeps the range of each tag's cutoff.
+    ranking = plan[plan.index("Window [row_number"):].splitlines()
+    assert "range#" in next(line for line in ranking if "Join" in line)
+    assert "partial_count" in plan
