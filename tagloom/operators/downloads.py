@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom import config
@@ -27,12 +27,13 @@ def pending_downloads(
 
     The allow-list is case-sensitive: ``JPG`` and ``png?1612`` are refused.
     """
-    flag = F.coalesce(F.col("file_extension").isin(list(allowed)), F.lit(False))
-    return (
-        posts.select("id", "file_url", "file_extension")
-        .join(ledger.select("id"), "id", "left_anti")
-        .withColumn("allowed", flag)
-    )
+    pending = posts.select("id", "file_url", "file_extension").join(ledger.select("id"), "id", "left_anti")
+    return pending.withColumn("allowed", may_fetch(allowed))
+
+
+def may_fetch(allowed: Iterable[str] = config.ALLOWED_EXTENSIONS) -> Column:
+    """Whether a post's ``file_extension`` is exactly one of the allowed ones."""
+    return F.coalesce(F.col("file_extension").isin(list(allowed)), F.lit(False))
 
 
 def retry_candidates(ledger: DataFrame) -> DataFrame:

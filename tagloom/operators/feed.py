@@ -158,8 +158,12 @@ def new_catalog_rows(
 
     Stored rows always win: a known post is never changed.
     """
-    fresh = arrivals.join(catalog.select("id"), "id", "left_anti")
-    return fresh.select(
+    return catalog_layout(arrivals.join(catalog.select("id"), "id", "left_anti"), splitter)
+
+
+def catalog_layout(posts: DataFrame, splitter: str = config.TAG_SPLITTER) -> DataFrame:
+    """Typed posts in the catalog's stored layout, their tags joined by ``splitter``."""
+    return posts.select(
         *[
             join_tags(F.col("tags"), splitter).alias("tags") if c == "tags" else F.col(c)
             for c in schemas.POST_COLUMNS
