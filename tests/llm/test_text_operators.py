@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tagloom.llm import class_ngrams
 from tagloom.llm.class_ngrams import score_texts
 from tagloom.llm.decontamination import drop_contaminated, find_benchmark_windows, remove_benchmark_spans
 from tagloom.llm.languages import fit_languages, identify_languages
@@ -113,6 +114,29 @@ def test_class_scores_beat_single_words(spark, documents):
     assert odd[6]["n_tokens"] == 1 and odd[9]["n_known"] == 0 and odd[9]["train_tokens"] == 0
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    """Made-up sentences of frequent and of rare nouns and verbs; the rare ones all end alike."""
+    monkeypatch.setattr(class_ngrams, "UNIT_WORDS", 7)
+    rows = [(f"the {noun} can {verb}",) for noun in ("dog", "cat") for verb in ("run", "eat") for _ in range(50)]
+    rows += [(f"the n{k}xx can v{k}xx",) for k in range(20)]
+    training = spark.createDataFrame(rows, "text string")
+    words = class_ngrams.cluster_words(training, class_ngrams._word_counts(training), classes=6)
+    found = {bytes(r["word"]).decode(): (r["class"], r["count"]) for r in words.collect()}
+    assert len(found) == 2 * 20 + 7 and found["n3xx"][1] == 1 and found["dog"][0] != found["run"][0]
+    assert {found[f"n{k}xx"][0] for k in range(1, 20)} == {found["dog"][0]}
+    assert {found[f"v{k}xx"][0] for k in range(1, 20)} == {found["run"][0]}
+
+
+def test_scores_do_not_depend_on_the_words_held(spark, documents, monkeypatch):
+    def scores():
+        rows = score_texts(documents, documents.where("doc_id < 10")).collect()
+        return sorted((r["doc_id"] or 0, r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in rows)
+
+    expected = scores()
+    monkeypatch.setattr(class_ngrams, "HELD_WORDS", 50)
+    assert scores() == expected
+
+
 def test_licenses(documents):
     found = {r["doc_id"]: r["notices"] for r in scan_licenses(documents).collect()}
     assert [(n["license"], n["first"], n["end"], n["coverage"]) for n in found[10]] == [("MIT", 2, 7, 1.0)]
