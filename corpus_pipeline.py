@@ -16,9 +16,15 @@ from tagloom.session import configure, work_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Documents whose text has a language: those without any letter go."""
+    """Documents whose text has a language: those without any letter go.
+
+    If no language can be learned from ``docs``, every text with a letter stays.
+    """
     configure(spark)
-    named = identify_languages(docs.select("text", F.struct("*").dropFields("text").alias("_rest")), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_languages(docs.select("text", F.struct("*").dropFields("text").alias("_rest")), model)
     columns = [F.col("text") if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns]
     return named.where(F.col("lang_pred") != UNDETERMINED).select(*columns)
 

@@ -5,7 +5,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_identified
 from tagloom.llm import class_ngrams
 from tagloom.llm.class_ngrams import score_texts
 from tagloom.llm.decontamination import drop_contaminated, find_benchmark_windows, remove_benchmark_spans
@@ -105,6 +107,13 @@ def test_languages_held_out(spark, documents):
     assert identify_languages(documents, fit_languages(documents.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_stay_if_no_language_is_known(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_identified(spark, unlabelled, "")
+    assert kept.columns == documents.columns
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 9, 10, 12, 12]
+
+
 def test_class_scores_beat_single_words(spark, documents):
     data = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     scored = score_texts(data.where("doc_id % 5 = 1"), data.where("doc_id % 5 != 1"))
