@@ -21,9 +21,11 @@ from tagloom.llm.columns import add_columns, texts
 from tagloom.operators.joins import estimated_bytes
 from tagloom.session import configure, work_dir
 
-#: Different pages of a host on which a subtree must recur, at least, and as a share of all of them.
+#: Different pages of a host on which a subtree must recur: a share of all of them, within these
+#: bounds. The upper one lets boxes of single sections go from hosts of any size.
 MIN_PAGES = 5
 MIN_SHARE = 0.01
+ENOUGH_PAGES = 50
 #: Removals up to this stored size are sent to all executors instead of shuffling the pages to them.
 BROADCAST_BYTES = 10 << 20
 
@@ -197,7 +199,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     sizes = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     listed = found.select("page_hash", "host", "content", F.explode("subtrees").alias("subtree"))
     times = listed.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
-    many = F.greatest(F.lit(MIN_PAGES), F.col("pages") * MIN_SHARE)
+    many = F.least(F.greatest(F.lit(MIN_PAGES), F.col("pages") * MIN_SHARE), F.lit(ENOUGH_PAGES))
     templates = times.where(F.col("times") >= MIN_PAGES).join(sizes, "host").where(F.col("times") >= many)
     removed = listed.join(templates.select("host", "subtree"), ["host", "subtree"])
     removed = written(removed.groupBy("page_hash").agg(F.collect_set("subtree").alias("templates")), "removed")
