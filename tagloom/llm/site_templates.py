@@ -145,12 +145,16 @@ def parse(html: str | None) -> Page:
     return page
 
 
-def candidates(page: Page) -> list[int]:
-    """Hashes of the containers that may be templates: those with at most half of the page's text."""
+def subtrees(page: Page) -> list[dict]:
+    """Hashes of the containers with text, and whether the page counts for them as templates.
+
+    It does for those with at most half of its text, since others may be its article.
+    """
     sizes = [0]
     for text, _, _ in page.blocks:
         sizes.append(sizes[-1] + len(text))
-    return sorted({h for h, a, b in page.subtrees if 0 < 2 * (sizes[b] - sizes[a]) <= sizes[-1]})
+    held = {h: sizes[b] - sizes[a] for h, a, b in page.subtrees}
+    return [{"subtree": h, "counts": 2 * size <= sizes[-1]} for h, size in sorted(held.items()) if size]
 
 
 def main_text(page: Page, templates: set[int]) -> str:
@@ -185,20 +189,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             parsed = [parse(h) for h in texts(batch, "html")]
             whole = ["\n".join(t for t, _, _ in p.blocks).encode(errors="replace") for p in parsed]
             digests = [hashlib.blake2b(w, digest_size=8).digest() for w in whole]
-            return [[int.from_bytes(d, "big", signed=True) for d in digests], [candidates(p) for p in parsed]]
+            return [[int.from_bytes(d, "big", signed=True) for d in digests], [subtrees(p) for p in parsed]]
 
         return compute
 
     keyed = pages.withColumn("page_hash", F.xxhash64("page_id", "html", "url")).drop("templates")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)), F.lit("")).alias("host")
-    found = add_columns(
-        keyed.select("page_hash", host, "html"), "content bigint, subtrees array<bigint>", fingerprint, keep=["page_hash", "host"]
-    )
+    added = "content bigint, subtrees array<struct<subtree: bigint, counts: boolean>>"
+    found = add_columns(keyed.select("page_hash", host, "html"), added, fingerprint, keep=["page_hash", "host"])
     found = written(found, "subtrees")
 
     sizes = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    listed = found.select("page_hash", "host", "content", F.explode("subtrees").alias("subtree"))
-    times = listed.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
+    listed = found.select("page_hash", "host", "content", F.inline("subtrees"))
+    times = listed.where("counts").select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
     many = F.least(F.greatest(F.lit(MIN_PAGES), F.col("pages") * MIN_SHARE), F.lit(ENOUGH_PAGES))
     templates = times.where(F.col("times") >= MIN_PAGES).join(sizes, "host").where(F.col("times") >= many)
     removed = listed.join(templates.select("host", "subtree"), ["host", "subtree"])
