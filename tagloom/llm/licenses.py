@@ -8,6 +8,7 @@ present and where, edits included.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -29,32 +30,102 @@ KEPT_OF = 2
 BAND = 8
 MIN_COVERAGE = 0.8
 
-#: Notices by which works name their license, with SPDX identifiers.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_CLAUSES = (
+    f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials"
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction'
+)
+_MIT_RIGHTS = (
+    f"{_MIT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is"
+)
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """Notices of a GNU license, and the heading of its text."""
+    return [
+        f"{{GNU {name}, version {version}}}",
+        f"This work is licensed under the {{GNU {name}, version {version}}}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}}} "
+        f"as published by the Free Software Foundation, either {{version {version} of the License}}, or (at your option) "
+        "any later version.",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the six licenses in all versions, with short and with full names."""
+    full = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    found = {}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            name = "-".join(full[k] for k in kind.split("-"))
+            if version != "4.0":
+                name = name.replace("NoDerivatives", "NoDerivs")
+            found[f"CC-{kind}-{version}"] = [
+                f"Licensed under {{CC {kind} {version}}}.",
+                f"{{Creative Commons {name} {version}}}",
+            ]
+    return found
+
+
+#: Notices by which works name their license, headings of long license texts and
+#: the terms of short ones, with SPDX identifiers. Words in braces tell a license
+#: from others: a text must have them as they are, with no other word between.
 TEMPLATES = {
+    "0BSD": [f"{_ISC} {{hereby granted. THE SOFTWARE IS PROVIDED}}"],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "{Apache License, Version 2.0}",
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License 2.0}.",
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ],
+    "BSD-2-Clause": [f"{_BSD_CLAUSES} {{provided with the distribution. THIS SOFTWARE IS PROVIDED}}"],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
+        f"{_BSD_CLAUSES} provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to {endorse or promote products derived from} this software without specific prior "
+        "written permission.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    "CC0-1.0": ["{CC0 1.0 Universal}", "Licensed under {CC0 1.0}."],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": [
+        "Released under the {ISC License}.",
+        f"{_ISC} {{hereby granted, provided that}} the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    # The first sentence alone doesn't tell how many clauses follow.
+    "LicenseRef-BSD": [_BSD],
     "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
+        _MIT,
+        f"{_MIT_RIGHTS} furnished to do so, {{subject to the following conditions}}: The above copyright notice and this "
+        "permission notice shall be included in all copies or substantial portions of the Software.",
     ],
+    "MIT-0": [f"{_MIT_RIGHTS} {{furnished to do so. THE SOFTWARE IS PROVIDED}}"],
+    "MPL-1.1": ["{Mozilla Public License Version 1.1}"],
+    "MPL-2.0": [
+        "{Mozilla Public License Version 2.0}",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+    ],
+    "Unlicense": ["This is free and unencumbered software {released into the public domain}."],
+    **_creative_commons(),
 }
+for _name, _notices in TEMPLATES.items():
+    _notices.append(f"{{SPDX-License-Identifier: {_name}}}")
 
 
 def _gram_hashes(words: list[bytes]) -> np.ndarray:
@@ -79,16 +150,26 @@ def winnowed(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TemplateIndex:
-    templates: list[tuple[str, list[bytes]]]
+    #: License, words, and the runs of words that must occur as they are.
+    templates: list[tuple[str, list[bytes], list[bytes]]]
     hashes: np.ndarray
     places: dict[int, list[tuple[int, int]]]
 
 
+def _joined(words: list[bytes]) -> bytes:
+    """Words with a space around each, so that runs of them can be searched for."""
+    return b" %b " % b" ".join(words)
+
+
 def build_index(templates: dict[str, list[str]]) -> TemplateIndex:
     """Inverted index from fingerprints to ``(template, word)``; notices need ``GRAM`` words or more."""
-    split = [(name, normalized_words(t)) for name, notices in templates.items() for t in notices]
+    split = [
+        (name, normalized_words(t), [_joined(normalized_words(run)) for run in re.findall(r"\{(.*?)\}", t)])
+        for name, notices in templates.items()
+        for t in notices
+    ]
     places = defaultdict(list)
-    for number, (_, words) in enumerate(split):
+    for number, (_, words, _) in enumerate(split):
         hashes = _gram_hashes(words)
         for at in winnowed(hashes).tolist():
             places[int(hashes[at])].append((number, at))
@@ -134,11 +215,13 @@ def find_notices(index: TemplateIndex, text: str | None, min_coverage: float = M
         for at in kept[np.isin(hashes[kept], index.hashes)]
         for number, place in index.places[int(hashes[at])]
     }
-    found = []
+    found, whole = [], _joined(words) if candidates else b""
     for number, diagonal in candidates:
-        name, template = index.templates[number]
+        name, template, runs = index.templates[number]
+        if not all(run in whole for run in runs):
+            continue
         matched, first, end = align(template, words, diagonal * BAND + BAND // 2)
-        if matched >= min_coverage * len(template):
+        if matched >= min_coverage * len(template) and all(run in _joined(words[first:end]) for run in runs):
             found.append((matched, name, first, end, matched / len(template)))
     chosen: list[dict] = []
     for _, name, first, end, coverage in sorted(found, key=lambda f: (-f[0], -f[4], f[1], f[2])):

@@ -12,7 +12,7 @@ from tagloom.llm import class_ngrams
 from tagloom.llm.class_ngrams import score_texts
 from tagloom.llm.decontamination import drop_contaminated, find_benchmark_windows, remove_benchmark_spans
 from tagloom.llm.languages import fit_languages, identify_languages
-from tagloom.llm.licenses import scan_licenses
+from tagloom.llm.licenses import TEMPLATES, build_index, find_notices, scan_licenses
 from tagloom.llm.ngram_join import drop_near_duplicates, near_duplicates
 from tagloom.llm.repeated_bytes import find_repeated_bytes, remove_repeated_bytes
 from tagloom.llm.sentencepieces import Transducer, decode, read_model
@@ -152,6 +152,30 @@ def test_licenses(documents):
     assert not any(found[i] for i in (1, 6, 7, 9))
 
 
+def test_licenses_are_told_apart():
+    """Made-up notices of licenses that differ in a word."""
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    notices = {
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY-XY 4.0": [],
+        gnu.format("General Public License", "2"): ["GPL-2.0"],
+        gnu.format("General Public License", "3"): ["GPL-3.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser General Public License", "3"): ["LGPL-3.0"],
+        gnu.format("Affero General Public License", "3"): ["AGPL-3.0"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    }
+    index = build_index(TEMPLATES)
+    assert {text: [n["license"] for n in find_notices(index, text)] for text in notices} == notices
+    own = {name: {n["license"] for t in templates for n in find_notices(index, t)} for name, templates in TEMPLATES.items()}
+    assert own == {name: {name} for name in TEMPLATES}
+
+
 def test_pieces_equal_the_library():
     import sentencepiece
 
