@@ -1,13 +1,13 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A depth-limited suffix sort finds them: suffixes are ordered by their first
-``length`` bytes only, by passes from coarse to fine digits, and whatever is
-still equal after the last pass is a repeated window. A suffix leaves the sort
-as soon as its digit is unique, so later passes see little text.
+Windows of ``length`` bytes are grouped by hashes, from coarse to fine, and
+whatever is still together after the last pass is a repeated window. No
+suffixes are sorted. A window leaves as soon as it is alone in its group, so
+later passes see little text.
 
 1. The windows of a document that share their least gram (by hash, among all
-   grams inside the window) are neighbours and form a segment. The gram is
-   the first digit. It depends on the window's bytes alone, so equal windows
+   grams inside the window) are neighbours and form a segment. The gram's hash
+   is its digit. It depends on the window's bytes alone, so equal windows
    have equal digits at equal places. One row stands for about 70 windows.
 2. Segments with equal digits and equal bytes throughout are repeated as a
    whole. This needs counts only.
