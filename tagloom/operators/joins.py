@@ -50,16 +50,3 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> Da
         return large.join(F.broadcast(small), on, how)
     return large.hint("shuffle_merge").join(small, on, how)
 
-
-def keep_if_small(large: DataFrame, small: DataFrame, left_key, right_key: str) -> DataFrame:
-    """Rows of ``large`` whose ``left_key`` is among ``small[right_key]``, when that is cheap.
-
-    A filter before costly per-row work (decoding files, say). It is applied
-    only when ``small`` can be broadcast; otherwise ``large`` is returned
-    whole, since shuffling wide rows to filter them costs more than it
-    saves, and the caller's own join keeps its result exact either way.
-    """
-    if not fits_broadcast(small):
-        return large
-    keys = small.select(F.col(right_key).alias("_keep_key")).distinct()
-    return large.join(F.broadcast(keys), left_key == F.col("_keep_key"), "left_semi")

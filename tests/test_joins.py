@@ -1,8 +1,6 @@
 """Joins that broadcast only a side measured small enough."""
 
-from pyspark.sql import functions as F
-
-from tagloom.operators.joins import fits_broadcast, join_small, keep_if_small
+from tagloom.operators.joins import fits_broadcast, join_small
 
 
 def _frames(spark):
@@ -13,11 +11,11 @@ def _frames(spark):
     return large, small
 
 
-def test_keep_if_small_filters_when_broadcastable(spark):
+def test_small_side_is_broadcast(spark):
     large, small = _frames(spark)
-    kept = keep_if_small(large, small, F.col("id"), "id")
-    assert sorted(r["id"] for r in kept.collect()) == [3, 7]
-    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    joined = join_small(large, small, "id")
+    assert sorted(r["id"] for r in joined.collect()) == [3, 7, 7]
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_unknown_size_is_never_broadcast(spark):
@@ -25,14 +23,12 @@ def test_unknown_size_is_never_broadcast(spark):
     assert not fits_broadcast(unknown)
 
 
-def test_keep_if_small_returns_everything_without_broadcast(spark):
+def test_sides_are_merged_without_broadcast(spark):
     large, small = _frames(spark)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert not fits_broadcast(small)
-        kept = keep_if_small(large, small, F.col("id"), "id")
-        assert kept.count() == 50
         joined = join_small(large, small, "id")
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "Broadcast" not in plan and sorted(r["id"] for r in joined.collect()) == [3, 7, 7]
