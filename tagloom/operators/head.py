@@ -2,9 +2,10 @@
 
 Scoring multiplies Arrow batches of features by the head's weights with
 NumPy inside each task. Fitting is distributed gradient descent: every step
-ships the current weights to the tasks (a few kilobytes), each task returns
-the summed gradient of its rows, and the driver adds one vector per task and
-takes an Adam step. Only model-sized arrays ever reach the driver.
+ships the current weights to the tasks (a few kilobytes), each task sums the
+gradient of its rows, and the driver takes an Adam step. The sums of many tasks
+are added up on the executors first, so no more than ``FAN_IN`` model-sized
+arrays reach the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,10 @@ from tagloom import config
 from tagloom.session import ship_package
 
 
+# Sums that are added up at once, in a task or on the driver.
+FAN_IN = 64
+
+
 def _feature_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
     values = batch.column(column).flatten().to_numpy(zero_copy_only=False)
     return np.asarray(values, dtype=np.float64).reshape(-1, width)
@@ -102,6 +107,23 @@ def _labels(batch: pa.RecordBatch, tags: int) -> np.ndarray:
     return y
 
 
+def _added_up(sums: DataFrame, parts: int) -> DataFrame:
+    """``part, g`` with the vectors of neighbouring parts added until ``FAN_IN`` or fewer are left.
+
+    Vectors are added in the order of their parts, so that a rerun gives the same bits.
+    """
+
+    def add(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by("part")
+        total = np.sum(ordered.column("g").to_pylist(), axis=0)
+        return pa.Table.from_pydict({"part": [ordered.column("part")[0].as_py() // FAN_IN], "g": [total]}, schema=group.schema)
+
+    while parts > FAN_IN:
+        sums = sums.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(add, sums.schema)
+        parts = -(-parts // FAN_IN)
+    return sums
+
+
 def focal_loss_and_gradient(
     data: DataFrame,
     weights: np.ndarray,
@@ -111,13 +133,10 @@ def focal_loss_and_gradient(
     alpha: float,
     gamma: float,
 ) -> tuple[float, np.ndarray, np.ndarray, int]:
-    """Summed focal loss, gradients and row count of a head over ``data``.
-
-    Each task sums over its rows; the driver adds one small vector per task.
-    """
+    """Summed focal loss, gradients and row count of a head over ``data``."""
     width, tags = weights.shape
     size = width * tags + tags + 2
-    out_schema = pa.schema([("g", pa.list_(pa.float64()))])
+    out_schema = pa.schema([("part", pa.int64()), ("g", pa.list_(pa.float64()))])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = np.zeros(size)
@@ -131,12 +150,11 @@ def focal_loss_and_gradient(
             acc[width * tags : width * tags + tags] += dz.sum(axis=0)
             acc[-2] += loss.sum()
             acc[-1] += len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))], schema=out_schema)
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "g": [acc]}, schema=out_schema)
 
     ship_package(data.sparkSession)
-    total = np.zeros(size)
-    for row in data.mapInArrow(partial, "g array<double>").collect():
-        total += np.asarray(row["g"])
+    sums = _added_up(data.mapInArrow(partial, "part bigint, g array<double>"), data.rdd.getNumPartitions())
+    total = np.sum([np.zeros(size), *(row["g"] for row in sums.orderBy("part").collect())], axis=0)
     n = int(total[-1])
     grad_w = total[: width * tags].reshape(width, tags)
     grad_b = total[width * tags : width * tags + tags]

@@ -122,6 +122,15 @@ IMAGE_FEATURES = T.StructType(
     ]
 )
 
+LABELED_IMAGES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+    ]
+)
+
 # Catalog tables by name, as stored below a catalog root.
 TABLES = {
     "tag_catalog": TAG_CATALOG,
@@ -134,4 +143,5 @@ TABLES = {
     "run_info": RUN_INFO,
     "model_scores": MODEL_SCORES,
     "image_features": IMAGE_FEATURES,
+    "labeled_images": LABELED_IMAGES,
 }
