@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tagloom.plans import catalog, curation, downloads, evaluation, feed, images, listing
+from tagloom.plans import catalog, curation, downloads, evaluation, feed, images, listing, tagging
 from tagloom.session import configure
 
 # Jobs whose returned table is one they have already written below ``out``.
@@ -34,7 +34,7 @@ WRITES_OWN_RESULT = {
     "upsert_tag_catalog",
 }
 
-MODULES = (catalog, curation, downloads, evaluation, feed, images, listing)
+MODULES = (catalog, curation, downloads, evaluation, feed, images, listing, tagging)
 
 
 def catalog_jobs() -> dict:

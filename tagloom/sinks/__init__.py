@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagloom.session import path_exists
 
 
 def materialize(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -16,6 +20,16 @@ def materialize(df: DataFrame, path: str, partitions: int | None = None) -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and written unless an earlier run has finished it."""
+    return spark.read.parquet(path) if finished(spark, path) else materialize(build(), path)
+
+
 def append(df: DataFrame, path: str) -> None:
     """Adds the rows of ``df`` as new files of the table at ``path``."""
     df.write.mode("append").parquet(path)
