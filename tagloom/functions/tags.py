@@ -44,29 +44,3 @@ def clean_tag_type(col: Column) -> Column:
     """
     return F.btrim(F.substring_index(col, " ", 1), F.lit(","))
 
-
-def sql_string(text: str) -> str:
-    """``text`` as a Spark SQL string literal: quotes, backslashes and
-    unprintable characters escaped."""
-    out = []
-    for ch in text:
-        if ch in "\\'":
-            out.append("\\" + ch)
-        elif ch.isprintable() or ord(ch) > 0xFFFF:
-            out.append(ch)
-        else:
-            out.append(f"\\u{ord(ch):04x}")
-    return "'" + "".join(out) + "'"
-
-
-def keep_tags_in(array_col: str, names: list[str]) -> Column:
-    """Elements of the string array ``array_col`` that are in ``names``, order and repeats kept.
-
-    The names reach the JVM as one SQL expression rather than one literal
-    per name, so a set of 100,000 names costs seconds, not minutes, to plan;
-    Spark evaluates the membership test against a hash set.
-    """
-    if not names:
-        return F.array().cast("array<string>")
-    members = ", ".join(sql_string(n) for n in names)
-    return F.expr(f"filter(`{array_col}`, t -> t IN ({members}))")

@@ -7,8 +7,7 @@ appearance, and keep posts that still carry a vocabulary tag.
 
 Every step is a built-in expression, join or aggregation. Tag-level tables
 (frequencies, eligible and capped tags, the vocabulary) are small next to the
-(post, tag) pairs: restricting posts to a small tag set filters each array in
-place, joins against tag tables are broadcast once their size is measured,
+(post, tag) pairs: joins against them are broadcast once their size is measured,
 and the counts use partial aggregation, so a tag on a third of all posts
 costs no more than any other.
 """
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tagloom import config
 from tagloom.functions.hashing import seeded_hash
-from tagloom.functions.tags import keep_tags_in, split_tags
+from tagloom.functions.tags import split_tags
 from tagloom.operators.ordering import with_global_position
 
 
@@ -80,44 +79,53 @@ def capped_tags(
     )
 
 
-# Allowed-tag sets up to this size are shipped inside the plan and applied to
-# each post's array in place; larger sets are joined against the exploded tags.
-INLINE_TAG_LIMIT = 100_000
-
-
-def restrict_tags(
-    posts: DataFrame,
-    allowed: DataFrame,
-    name_col: str = "name",
-    inline_limit: int = INLINE_TAG_LIMIT,
-) -> DataFrame:
+def restrict_tags(posts: DataFrame, allowed: DataFrame, name_col: str = "name") -> DataFrame:
     """Keeps each post's tags that are in ``allowed``, in order, repeats kept.
 
     Every input post is output, with ``[]`` when none of its tags is
     allowed. Columns other than ``id`` and ``tags`` pass through.
 
-    The allowed set is a tag-level table. When it holds at most
-    ``inline_limit`` names (checked by fetching at most one more), the names
-    go into the plan as a hash set and every array is filtered where it
-    lies: no (post, tag) pair is exploded or shuffled. Otherwise the pairs
-    are joined against the set and regrouped by post.
+    The (post, tag) pairs meet the allowed tags in a semi join, which Spark
+    turns into a broadcast when it finds the set to be small. Posts are
+    partitioned by id beforehand, so in that case the pairs of a post are still
+    together when they are gathered again and nothing else is shuffled.
     """
     names = allowed.select(F.col(name_col).alias("_tag")).where(F.col("_tag").isNotNull()).distinct()
-    few = [r["_tag"] for r in names.limit(inline_limit + 1).collect()]
-    if len(few) <= inline_limit:
-        kept = keep_tags_in("tags", few)
-        return posts.withColumn("tags", F.coalesce(kept, F.array().cast("array<string>")))
-    extra = [c for c in posts.columns if c not in ("id", "tags")]
-    flagged = names.withColumn("_ok", F.lit(True))
-    pairs = posts.select(
-        "id", *extra, F.posexplode_outer("tags").alias("_pos", "_tag")
-    ).join(flagged, "_tag", "left")
-    kept = F.array_sort(
-        F.collect_list(F.when(F.col("_ok"), F.struct(F.col("_pos"), F.col("_tag"))))
-    )
-    return pairs.groupBy("id", *extra).agg(
-        F.transform(kept, lambda s: s["_tag"]).alias("tags")
+    posts = posts.repartition("id")
+    pairs = posts.select("id", F.posexplode("tags").alias("_pos", "_tag")).join(names, "_tag", "left_semi")
+    kept = pairs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("_pos", "_tag")))["_tag"].alias("_kept"))
+    tags = F.coalesce("_kept", F.array().cast("array<string>")).alias("tags")
+    return posts.join(kept, "id", "left").select(*(tags if c == "tags" else F.col(c) for c in posts.columns))
+
+
+def related_tags(posts: DataFrame, count: int = 10) -> DataFrame:
+    """``tag, rank, related, shared, similarity``: the ``count`` tags most similar to each tag.
+
+    ``shared`` is the number of posts with both tags, ``similarity`` that number
+    over the posts with at least one. Equal similarities follow ``related``. A
+    tag repeated in a post counts once.
+
+    Pairs are made within each post and counted before they are shuffled, so
+    the work grows with the posts and the square of their tags, never with the
+    posts that two tags have in common.
+    """
+    tags = posts.select("id", F.array_sort(F.array_distinct("tags")).alias("tags"))
+    sizes = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    # Each pair once, the smaller name first.
+    later = F.slice(F.col("tags"), F.col("pos") + 2, F.size("tags"))
+    pairs = tags.select("tags", F.posexplode("tags").alias("pos", "a")).select("a", F.explode(later).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    shared = shared.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    either = F.col("n_a") + F.col("n_b") - F.col("shared")
+    scored = shared.withColumn("either", either)
+    both = scored.select(F.col("a").alias("tag"), F.col("b").alias("related"), "shared", "either").union(
+        scored.select("b", "a", "shared", "either")
     )
+    # Doubles tell two fractions of counts below 2**26 apart; equal fractions give equal doubles.
+    similarity = F.col("shared") / F.col("either")
+    nearest = Window.partitionBy("tag").orderBy(F.desc("similarity"), "related")
+    ranked = both.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= count).select("tag", "rank", "related", "shared", "similarity")
 
 
 # Hashes have 60 bits; their first 16 name the range in which posts are counted.
@@ -176,22 +184,19 @@ def cap_per_tag(
 def surviving_counts(posts: DataFrame, min_count: int = config.MIN_COUNT) -> DataFrame:
     """``tag, count, first_id, first_pos`` over kept posts, ``count >= min_count``.
 
-    One pass: counts occurrences (repeats count) and records each tag's
-    first appearance, the smallest ``(id, position)``.
+    Counts occurrences (repeats count) and finds the smallest id of each tag
+    in one hash aggregation. The tag's first position is then looked up in
+    that post alone.
     """
-    first = F.min(F.struct(F.col("id"), F.col("pos")))
-    return (
-        posts.select("id", F.posexplode("tags").alias("pos", "tag"))
+    counts = (
+        posts.select("id", F.explode("tags").alias("tag"))
         .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("count"), first.alias("first"))
+        .agg(F.count(F.lit(1)).alias("count"), F.min("id").alias("first_id"))
         .where(F.col("count") >= F.lit(min_count))
-        .select(
-            "tag",
-            "count",
-            F.col("first.id").alias("first_id"),
-            F.col("first.pos").alias("first_pos"),
-        )
     )
+    first = posts.select(F.col("id").alias("first_id"), "tags")
+    place = (F.array_position("tags", F.col("tag")) - 1).cast("int").alias("first_pos")
+    return counts.join(first, "first_id").select("tag", "count", "first_id", place)
 
 
 def build_vocabulary(counts: DataFrame) -> DataFrame:

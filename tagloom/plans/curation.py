@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagloom import config
 from tagloom.functions.tags import split_tags
-from tagloom.operators import curate
+from tagloom.operators import curate, samples
 from tagloom.session import work_dir
 from tagloom.sinks import materialize, write_manifest, write_vocabulary
 from tagloom.sources.run_info import read_run_info
@@ -204,6 +204,23 @@ def build_training_manifest(
     return manifest
 
 
+def hold_out_manifest_posts(
+    spark: SparkSession, root: str, fraction: float = config.VALID_FRACTION, seed: int = config.SEED
+) -> DataFrame:
+    """``id, split`` of every manifest post, exactly ``fraction`` of them held out for validation."""
+    return samples.hold_out(_staged(spark, root).manifest().select("id"), fraction, seed)
+
+
+def related_tags(spark: SparkSession, root: str, count: int = 10) -> DataFrame:
+    """For each eligible tag the ``count`` tags most tied to it by the posts they share.
+
+    Spots labels that imply or duplicate each other. Columns: ``tag, rank,
+    related, shared`` (posts with both tags) and ``similarity`` (``shared`` over
+    posts with either).
+    """
+    return curate.related_tags(_staged(spark, root).restricted, count)
+
+
 # --- DuckDB statements of the same results -------------------------------
 
 _STOPLIST_SQL = ", ".join("'" + s.replace("'", "''") + "'" for s in config.STOPLIST)
@@ -286,3 +303,15 @@ SELECT id, tags, file_extension FROM (
 ) WHERE len(tags) > 0
 """
 )
+
+RELATED_TAGS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, unnest(tags) AS tag FROM ({RESTRICT_TO_ELIGIBLE_TAGS_SQL})),
+n AS (SELECT tag, count(*) AS n FROM p GROUP BY tag),
+s AS (SELECT a.tag, b.tag AS related, count(*) AS shared FROM p a JOIN p b ON a.id = b.id AND a.tag != b.tag GROUP BY ALL),
+r AS (
+  SELECT s.tag, s.related, s.shared, s.shared::DOUBLE / (x.n + y.n - s.shared) AS similarity,
+         row_number() OVER (PARTITION BY s.tag ORDER BY s.shared::DOUBLE / (x.n + y.n - s.shared) DESC, s.related) AS rank
+  FROM s JOIN n x ON x.tag = s.tag JOIN n y ON y.tag = s.related
+)
+SELECT tag, rank::INTEGER AS rank, related, shared, similarity FROM r WHERE rank <= 10
+"""

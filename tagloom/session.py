@@ -27,10 +27,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rows and bytes per Arrow batch sent to Python tasks: image files and
-    # pages are large rows, so a batch is cut at 512 rows or 64 MiB, whichever
+    # pages are large rows, so a batch is cut at 512 rows or 16 MiB, whichever
     # comes first, and stays small enough to hold in a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     # Rows per column batch of the vectorized Parquet reader (4096 by
     # default). Stored image files and resized pixels are wide rows: 4096 of
     # them can pass the 2 GiB limit of one column vector. 256 rows hold about

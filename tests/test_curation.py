@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import seeded_hash
 from tagloom.operators.curate import cap_per_tag, capped_tags
+from tagloom.operators.samples import hold_out
 from tagloom.plans import curation
 from tagloom.sources.side_files import read_vocabulary
 from tests.conftest import data_root
@@ -19,6 +20,7 @@ CASES = [
     ("surviving", curation.surviving_tag_counts, curation.SURVIVING_TAG_COUNTS_SQL),
     ("vocabulary", curation.build_tag_vocabulary, curation.BUILD_TAG_VOCABULARY_SQL),
     ("exported_vocabulary", curation.export_tag_vocabulary, curation.EXPORT_TAG_VOCABULARY_SQL),
+    ("related", curation.related_tags, curation.RELATED_TAGS_SQL),
     ("ranked", curation.ranked_tag_counts, curation.RANKED_TAG_COUNTS_SQL),
 ]
 
@@ -86,3 +88,13 @@ def test_cap_keeps_the_first_posts_by_hash(spark, cap):
         refused |= {i for _, i in ranked[cap:]}
     kept = cap_per_tag(posts, tags, cap=cap, seed=3).collect()
     assert sorted(r["id"] for r in kept) == sorted({r["id"] for r in hashed} - refused)
+
+
+def test_exact_share_is_held_out(spark):
+    for n, valid in ((0, 0), (9, 0), (10, 0), (11, 1), (30, 2), (50, 2), (70, 4), (1000, 50)):
+        rows = spark.range(n).toDF("id")
+        held = hold_out(rows, 0.05, seed=1).where("split = 'valid'")
+        assert held.count() == valid
+    again = hold_out(rows.repartition(7), 0.05, seed=1).where("split = 'valid'")
+    other = hold_out(rows, 0.05, seed=2).where("split = 'valid'")
+    assert held.exceptAll(again).count() == 0 < held.exceptAll(other).count()

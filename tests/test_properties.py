@@ -1,3 +1,4 @@
+import pytest
 """Laws of the curation steps on small made-up catalogs, against brute force.
 
 The catalogs are built here: one artist tag sits on a third of all posts,
@@ -101,26 +102,23 @@ def test_vocabulary_is_dense_first_appearance(spark, lists, min_count):
     assert sorted(i for i, _ in got.values()) == list(range(len(got)))
 
 
-def test_restrict_in_place_equals_join_path(spark):
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_restrict_keeps_allowed_tags_in_order(spark, broadcast):
     # Made-up posts: repeats, empty tokens, a NULL element and a NULL array.
-    posts = _skewed_posts(n=400, seed=3) + [(1, ["g1", "", "g1", None, "zz"]), (2, None), (3, [])]
+    posts = [(10 + i, tags) for i, (_, tags) in enumerate(_skewed_posts(n=400, seed=3))]
+    posts += [(1, ["g1", "", "g1", None, "zz"]), (2, None), (3, [])]
     df = spark.createDataFrame(posts, "id long, tags array<string>").withColumn("file_extension", F.lit("png"))
-    allowed = spark.createDataFrame(
-        [(f"g{i}",) for i in range(0, 41, 3)] + [("g1",), ("hot_artist",), ("",), (None,)], "name string"
-    )
-
-    def rows(out):
-        return sorted((r["id"], tuple(r["tags"]), r["file_extension"]) for r in out.collect())
-
-    inline = curate.restrict_tags(df, allowed)
-    joined = curate.restrict_tags(df, allowed, inline_limit=0)
-    assert rows(inline) == rows(joined)
-    plan = inline._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "INSET" in plan.upper()
-    by_id = {r[0]: r[1] for r in rows(inline)}
-    assert by_id[1] == ("g1", "", "g1") and by_id[2] == () and by_id[3] == ()
-    none = spark.createDataFrame([], "name string")
-    assert all(r["tags"] == [] for r in curate.restrict_tags(df, none).collect())
+    names = {f"g{i}" for i in range(0, 41, 3)} | {"g1", "hot_artist", ""}
+    allowed = spark.createDataFrame([(n,) for n in [*names, "g1", None]], "name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = {r["id"]: (r["tags"], r["file_extension"]) for r in curate.restrict_tags(df, allowed).collect()}
+        none = spark.createDataFrame([], "name string")
+        assert all(r["tags"] == [] for r in curate.restrict_tags(df, none).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {i: ([t for t in tags or [] if t in names], "png") for i, tags in posts}
 
 
 def test_tag_names_with_quotes_and_controls_survive_the_set(spark):
