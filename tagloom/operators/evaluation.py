@@ -8,7 +8,7 @@ rows of a model, not per batch or rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom import config
@@ -175,3 +175,61 @@ def evaluate(
     macro = macro_metrics(tag_metrics(confusion_counts(scores, threshold, size)))
     loss = validation_loss(scores, batch_size, size)
     return loss.join(macro, "model").select("model", "rows", "loss", "precision", "recall", "f1")
+
+
+# Logits are counted in ranges of this width before they are put in order.
+LOGIT_RANGE = 1 / 256
+
+
+def best_thresholds(scores: DataFrame, threshold: float = config.THRESHOLD, size: int = config.NUM_TAGS) -> DataFrame:
+    """Per model and index, the logit from which predicting gives the best F1.
+
+    Columns: ``model, idx, threshold, tp, fp, fn, f1, f1_default``, the last one
+    at the usual ``threshold``. Of equally good logits the highest counts. If none
+    finds a true label, ``threshold`` is NULL and nothing is predicted. A NULL,
+    missing or NaN logit is never predicted.
+
+    The counts above a logit are a running sum over all rows of a model. It is
+    taken over ranges of logits first, and within each range after that, so no
+    task has to order all rows of a model.
+    """
+    group = ["model", "idx"]
+    z = F.get("logits", F.col("idx"))
+    cells = scores.select("model", "logits", "label_idx", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("idx")).select(
+        *group, F.when(~F.isnan(z), z).alias("z"), F.coalesce(F.array_contains("label_idx", F.col("idx")), F.lit(False)).alias("y")
+    )
+    counts = cells.groupBy(*group, "z").agg(F.count_if("y").alias("hits"), F.count(F.lit(1)).alias("n"))
+    usual = F.col("z") >= F.lit(threshold)
+    totals = counts.groupBy(*group).agg(
+        F.sum("hits").alias("true"),
+        F.coalesce(F.sum(F.when(usual, F.col("hits"))), F.lit(0)).alias("usual_hits"),
+        F.coalesce(F.sum(F.when(usual, F.col("n"))), F.lit(0)).alias("usual_n"),
+    )
+    found = counts.where("z IS NOT NULL").withColumn("range", F.floor(F.col("z").cast("double") / LOGIT_RANGE))
+
+    def above(order: str, *parts: str) -> dict[str, Column]:
+        window = Window.partitionBy(*parts).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {c: F.sum(c).over(window) for c in ("hits", "n")}
+
+    ranges = found.groupBy(*group, "range").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
+    upto = above("range", *group)
+    before = ranges.select(*group, "range", *((upto[c] - F.col(c)).alias(f"{c}_before") for c in upto))
+    inside = found.select(*group, "range", "z", *(c.alias(name) for name, c in above("z", *group, "range").items()))
+    hits, predicted = F.col("hits") + F.col("hits_before"), F.col("n") + F.col("n_before")
+
+    def f1(tp: Column, positives: Column) -> Column:
+        return F.coalesce(F.try_divide(2.0 * tp, positives + F.col("true")), F.lit(0.0))
+
+    candidates = inside.join(before, [*group, "range"]).join(totals.select(*group, "true"), group)
+    scored = candidates.select(*group, F.struct(f1(hits, predicted).alias("f1"), "z", hits.alias("tp"), predicted.alias("n")).alias("at"))
+    best = scored.where("at.tp > 0").groupBy(*group).agg(F.max("at").alias("at"))
+    tp, positives = (F.coalesce(f"at.{c}", F.lit(0)) for c in ("tp", "n"))
+    return totals.join(best, group, "left").select(
+        *group,
+        F.col("at.z").alias("threshold"),
+        tp.alias("tp"),
+        (positives - tp).alias("fp"),
+        (F.col("true") - tp).alias("fn"),
+        F.coalesce("at.f1", F.lit(0.0)).alias("f1"),
+        f1(F.col("usual_hits"), F.col("usual_n")).alias("f1_default"),
+    )

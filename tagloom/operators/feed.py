@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom import config, schemas
@@ -171,6 +171,26 @@ def catalog_layout(posts: DataFrame, splitter: str = config.TAG_SPLITTER) -> Dat
     )
 
 
+def changed_posts(
+    parsed: DataFrame, catalog: DataFrame, year_cutoff: int = config.YEAR_CUTOFF, splitter: str = config.TAG_SPLITTER
+) -> DataFrame:
+    """Stored posts that differ from their newest copy in the feed, with its values and the names in ``changed``.
+
+    ``parsed`` holds parsed pages with their ``fetched_at``. The newest copy of a
+    post is the one fetched last, then the first by tag, page and row position.
+    NULL equals NULL.
+    """
+    typed = typed_posts(raw_posts(parsed))
+    known = before_cutoff(typed.where(post_problem(typed).isNull()), year_cutoff).join(catalog.select("id"), "id", "left_semi")
+    newest = Window.partitionBy("id").orderBy(F.desc("fetched_at"), "tag", "page", "row_pos")
+    ranked = known.join(parsed.select("url", "fetched_at"), "url").withColumn("_rank", F.row_number().over(newest))
+    copies = catalog_layout(ranked.where(F.col("_rank") == 1), splitter)
+    stored = catalog.select(F.col("id"), F.struct(*schemas.POST_COLUMNS).alias("_stored"))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_stored.{c}")), c) for c in schemas.POST_COLUMNS if c != "id"]
+    changed = F.array_compact(F.array(*differs)).alias("changed")
+    return copies.join(stored, "id").select(*schemas.POST_COLUMNS, changed).where(F.size("changed") > 0)
+
+
 def rejects(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """``url, tag, page, row_pos, reason`` for pages and posts that cannot be used.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom import config
-from tagloom.operators import evaluation, head, training
+from tagloom.operators import comparison, evaluation, head, training
 from tagloom.session import work_dir
 from tagloom.sinks import materialize
 from tagloom.sources.tables import read_table
@@ -67,6 +67,16 @@ def evaluate_model(spark: SparkSession, root: str, out: str | None = None) -> Da
     return materialize(evaluation.evaluate(_scores(spark, root)), f"{out}/metrics", partitions=1)
 
 
+def tune_tag_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and tag index, the decision threshold with the best F1 and what 0.5 would give."""
+    return evaluation.best_thresholds(_scores(spark, root))
+
+
+def compare_taggers(spark: SparkSession, root: str, seed: int = config.SEED) -> DataFrame:
+    """For each pair of models, the difference in macro F1 on the same images with a 95% interval."""
+    return comparison.compare_models(_scores(spark, root), seed)
+
+
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "image_features")
 
@@ -248,3 +258,27 @@ SELECT id, split, rank, (pos // {config.NANO_BATCH})::BIGINT AS nano_batch,
 FROM ({_SHARD_ALL_SQL})
 WHERE pos // {config.MICRO_BATCH} < (n // {config.WORLD_SIZE}) // {config.MICRO_BATCH}
 """
+
+TUNE_TAG_THRESHOLDS_SQL = f"""
+WITH grid0 AS (SELECT model, logits, label_idx, unnest(range({_N})) AS idx FROM model_scores),
+cells AS (
+  SELECT model, idx::INTEGER AS idx, CASE WHEN isnan(logits[idx + 1]) THEN NULL ELSE logits[idx + 1] END AS z,
+         coalesce(list_contains(label_idx, idx::INTEGER), false) AS y
+  FROM grid0
+), totals AS (
+  SELECT model, idx, count(*) FILTER (WHERE y) AS p, count(*) FILTER (WHERE z >= 0.5) AS n0,
+         count(*) FILTER (WHERE z >= 0.5 AND y) AS tp0
+  FROM cells GROUP BY ALL
+), cuts AS (
+  SELECT DISTINCT model, idx, z, count(*) FILTER (WHERE y) OVER w AS tp, count(*) OVER w AS n
+  FROM cells WHERE z IS NOT NULL WINDOW w AS (PARTITION BY model, idx ORDER BY z DESC)
+), best AS (
+  SELECT model, idx, z, tp, n,
+         row_number() OVER (PARTITION BY model, idx ORDER BY 2.0::DOUBLE * tp / (n + p) DESC, z DESC) AS r
+  FROM cuts JOIN totals USING (model, idx) WHERE tp > 0
+)
+SELECT model, idx, z AS threshold, coalesce(tp, 0) AS tp, coalesce(n - tp, 0) AS fp, p - coalesce(tp, 0) AS fn,
+       coalesce(2.0::DOUBLE * tp / (n + p), 0) AS f1,
+       CASE WHEN n0 + p = 0 THEN 0 ELSE 2.0::DOUBLE * tp0 / (n0 + p) END AS f1_default
+FROM totals LEFT JOIN (SELECT * FROM best WHERE r = 1) USING (model, idx)
+"""

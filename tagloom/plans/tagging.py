@@ -13,7 +13,7 @@ from tagloom.functions.decode import OK
 from tagloom.functions.text import image_path
 from tagloom.operators import evaluation, head, images, networks, samples
 from tagloom.operators.networks import Network
-from tagloom.session import work_dir
+from tagloom.session import configure, work_dir
 from tagloom.sinks import materialize
 from tagloom.sources.tables import read_table
 
@@ -38,6 +38,7 @@ def tag_stored_images(
     ``threshold``. Writes below ``out``: ``tagged`` (every file with its status)
     and ``rejects`` (``path, reason`` of unusable files).
     """
+    configure(spark)
     out = out or work_dir(spark, "tagging")
     decoded = images.image_pass(read_table(spark, root, "image_files"), size=size)
     logits = networks.network_output(decoded, load_network, size).alias("logits")
@@ -91,6 +92,7 @@ def train_image_tagger(
     Returns ``id, scores`` (a logit per label) and ``predicted`` (labels in code
     point order) for each valid image that decodes completely.
     """
+    configure(spark)
     out = out or work_dir(spark, "tagger")
     labeled = read_table(spark, root, "labeled_images").where(F.col("split").isin(samples.TRAIN, samples.VALID))
     train = labeled.where(F.col("split") == samples.TRAIN)

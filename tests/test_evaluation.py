@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom import schemas
-from tagloom.operators import evaluation, head, training
+from tagloom.operators import comparison, evaluation, head, training
 from tagloom.plans import evaluation as jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -16,6 +16,7 @@ CASES = [
     ("macro", jobs.macro_metrics, jobs.MACRO_METRICS_SQL),
     ("bce", jobs.validation_bce_loss, jobs.VALIDATION_BCE_LOSS_SQL),
     ("focal", jobs.focal_training_loss, jobs.FOCAL_TRAINING_LOSS_SQL),
+    ("thresholds", jobs.tune_tag_thresholds, jobs.TUNE_TAG_THRESHOLDS_SQL),
     ("positions", jobs.read_split_positions, jobs.READ_SPLIT_POSITIONS_SQL),
     ("shard", jobs.shard_training_rows, jobs.SHARD_TRAINING_ROWS_SQL),
     ("batches", jobs.assign_training_batches, jobs.ASSIGN_TRAINING_BATCHES_SQL),
@@ -126,3 +127,39 @@ def test_fit_head_quality(spark, tmp_out):
     fitted_loss, *_ = head.focal_loss_and_gradient(train, w, b, np.zeros(32), np.ones(32), 0.25, 2.0)
     zero_loss, *_ = head.focal_loss_and_gradient(train, zero, np.zeros(64), np.zeros(32), np.ones(32), 0.25, 2.0)
     assert fitted_loss < zero_loss
+
+
+def test_thresholds_without_logits_or_hits(spark):
+    nan = float("nan")
+    rows = [(1, "m", [nan, 0.2, 3.0], [0]), (2, "m", None, [0, 1]), (3, "m", [None, 0.2, float("inf")], None), (4, "m", [nan, -9.0], [1])]
+    best = {r["idx"]: tuple(r)[2:] for r in evaluation.best_thresholds(spark.createDataFrame(rows, schemas.MODEL_SCORES), size=3).collect()}
+    assert best[0] == (None, 0, 0, 2, 0.0, 0.0) and best[2] == (None, 0, 0, 0, 0.0, 0.0)
+    assert best[1] == (-9.0, 1, 2, 1, pytest.approx(2 / 5), 0.0)
+
+
+def test_intervals_agree_with_plain_resampling(spark):
+    # Made-up scores of two models for 300 images and 4 tags; the second model is right more often.
+    rng = np.random.default_rng(5)
+    true = rng.random((300, 4)) < 0.4
+    rows = []
+    for model, right in (("x", 0.7), ("y", 0.8)):
+        guesses = np.where(rng.random(true.shape) < right, true, ~true)
+        rows += [(i, model, np.where(g, 2.0, -2.0).tolist(), np.flatnonzero(t).tolist()) for i, (g, t) in enumerate(zip(guesses, true))]
+    rows += [rows[0], (999, "x", [2.0] * 4, [0]), (999, "z", [2.0] * 4, [0])]
+    scores = spark.createDataFrame(rows, schemas.MODEL_SCORES)
+    found = {(r["model_a"], r["model_b"]): r for r in comparison.compare_models(scores, size=4).collect()}
+    assert set(found) == {("x", "y"), ("x", "z")} and found["x", "z"]["ids"] == 1
+    got = found["x", "y"]
+    guesses = {m: np.array([np.array(r[2]) > 0 for r in rows[:600] if r[1] == m]) for m in "xy"}
+
+    def f1(model, drawn):
+        g, t = guesses[model][drawn], true[drawn]
+        return (2 * (g & t).sum(axis=0) / (g.sum(axis=0) + t.sum(axis=0))).mean()
+
+    every = np.arange(300)
+    assert (got["ids"], got["f1_a"], got["f1_b"]) == (300, pytest.approx(f1("x", every), abs=1e-6), pytest.approx(f1("y", every), abs=1e-6))
+    draws = [rng.integers(0, 300, 300) for _ in range(4000)]
+    low, high = np.quantile([f1("y", d) - f1("x", d) for d in draws], [0.025, 0.975])
+    assert abs(got["low"] - low) < 0.1 * (high - low) and abs(got["high"] - high) < 0.1 * (high - low)
+    again = comparison.compare_models(scores.repartition(5), size=4).where("model_b = 'y'").first()
+    assert again == got

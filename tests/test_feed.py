@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,24 @@ def test_runs_on_catalog(spark, scale, tmp_out):
     posts = spark.read.parquet(f"{root}/posts.parquet")
     assert fresh.join(posts, "id", "left_semi").count() == 0
     assert jobs.ingest_feed_posts(spark, root, out=tmp_out).count() == 0
+
+
+def test_refresh_replaces_changed_posts_once(spark, feed_root):
+    stored = spark.read.parquet(f"{feed_root}/posts")
+    # Made-up stored copies: post 6 is outdated, 77 isn't in the feed.
+    rows = [tuple([6, 1] + [None] * 22), tuple([77] + [None] * 23)]
+    old = spark.createDataFrame(rows, schemas.POSTS)
+    old.unionByName(stored).write.parquet(f"{feed_root}/old/posts")
+    for name in ("feed_pages", "run_info"):
+        shutil.copytree(f"{feed_root}/{name}", f"{feed_root}/old/{name}")
+    changes = jobs.refresh_post_catalog(spark, f"{feed_root}/old", out=f"{feed_root}/new").collect()
+    newest = jobs.normalize_feed_posts(spark, feed_root).where("id = 6 AND tag = 'bob'").first()
+    assert [r["id"] for r in changes] == [6]
+    assert (changes[0]["width"], changes[0]["file_url"], changes[0]["tags"]) == (newest["width"], newest["file_url"], "zed")
+    differing = {c for c in schemas.POST_COLUMNS if newest[c] != {"id": 6, "width": 1}.get(c)}
+    assert changes[0]["changed"] == [c for c in schemas.POST_COLUMNS if c in differing]
+    posts = spark.read.parquet(f"{feed_root}/new/posts")
+    assert sorted(r["id"] for r in posts.select("id").collect()) == [2, 6, 77]
+    for name in ("feed_pages", "run_info"):
+        shutil.copytree(f"{feed_root}/{name}", f"{feed_root}/new/{name}")
+    assert jobs.refresh_post_catalog(spark, f"{feed_root}/new", out=f"{feed_root}/third").count() == 0
