@@ -7,13 +7,13 @@ ones until some are known. The language with the best mean vote wins.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +33,12 @@ EVIDENCE_WORDS = 20
 #: Unseen words whose n-grams a task remembers.
 _REMEMBERED = 100_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters with the marks that belong to them, such as vowel signs.
+_LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
+    """Lower-case runs of letters and their marks."""
     return _LETTERS.findall(text.lower()) if text else []
 
 

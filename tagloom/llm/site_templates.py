@@ -12,6 +12,7 @@ import hashlib
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,12 @@ INLINE = set(
 )
 CONTAINERS = set("aside details div dl fieldset figure footer form header menu nav ol section table ul".split())
 MAIN = {"article", "main"}
+#: Elements that aren't text of the line they stand in, which goes on behind them.
+HIDDEN = set("button canvas iframe noscript object script select style svg template textarea".split())
 #: Elements that never hold main text.
-NOISE = set(
-    "aside button canvas dialog fieldset footer form head iframe input menu nav noscript object script select style "
-    "svg template textarea".split()
-)
+NOISE = set("aside dialog footer head menu nav".split())
+#: Elements that hold no main text unless they wrap most of the page.
+WRAPPERS = {"fieldset", "form"}
 NOISE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 #: Words in a class or id that mark something else than main text.
 NOISE_WORDS = set(
@@ -49,6 +51,13 @@ NOISE_WORDS = set(
     "footer gdpr menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe subscription widget".split()
 )
+#: What a noise word may be followed by in a name, as in ``comments-section``.
+PARTS = set(
+    "area articles bar block box button buttons container content form inner item items links list message notice panel "
+    "posts row section slot stories text thread unit wrap wrapper".split()
+)
+#: Beginnings of names that tell what an element has, not what it is.
+STATES = {"has", "hide", "is", "no", "with", "without"}
 #: An element that starts closes an open one of these, unless a container lies between.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _WORDS = re.compile(r"[a-z]+")
@@ -59,60 +68,89 @@ class Element:
     tag: str
     noise: bool
     main: bool
-    start: int
+    #: Blocks and articles that came before it.
     blocks: int
+    articles: int
+
+
+def is_noise(tag: str, named: dict[str, str], inside: bool) -> bool:
+    """Whether an element's kind, role or names mark it as something else than main text.
+
+    Within an article the noise word must be what the name is about:
+    ``related-posts`` is noise there, a section on ``related-work`` isn't.
+    """
+    if tag in ("html", "body") or tag in MAIN:
+        return False
+    if tag in NOISE or named.get("role", "").lower() in NOISE_ROLES or (tag == "header" and not inside):
+        return True
+    for name in f"{named.get('class', '')} {named.get('id', '')}".lower().split():
+        words = _WORDS.findall(name)
+        if not words or words[0] in STATES:
+            continue
+        if inside:
+            while len(words) > 1 and words[-1] in PARTS:
+                words.pop()
+            words = words[-1:]
+        if NOISE_WORDS.intersection(words) or (not inside and "header" in words):
+            return True
+    return False
 
 
 @dataclass
 class Page(HTMLParser):
     """Blocks of text of a page, and its container subtrees."""
 
-    #: Text, whether its place holds no main text, whether it is inside an article.
-    blocks: list[tuple[str, bool, bool]] = field(default_factory=list)
+    #: Text, and whether it is inside an article.
+    blocks: list[tuple[str, bool]] = field(default_factory=list)
     #: Hash of each container, and the range of blocks it holds.
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
+    #: Ranges of blocks without main text, and of those that have none unless they are most of the page.
+    noise: list[tuple[int, int]] = field(default_factory=list)
+    wrapped: list[tuple[int, int]] = field(default_factory=list)
 
     def __post_init__(self):
         HTMLParser.__init__(self, convert_charrefs=True)
         self.open: list[Element] = []
-        self.seen: list[str] = []
         self.line: list[str] = []
+        self.articles = self.hidden = 0
+        # One for each open container: it takes the digests of those within it.
+        self.hashes = [hashlib.blake2b(digest_size=8)]
+
+    def saw(self, what: str) -> None:
+        self.hashes[-1].update(what.encode(errors="replace"))
 
     def end_block(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            top = self.open[-1] if self.open else None
-            self.blocks.append((text, bool(top and top.noise), bool(top and top.main)))
+            self.blocks.append((text, bool(self.open and self.open[-1].main)))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in INLINE:
+        within = tag in INLINE or tag in HIDDEN
+        if not within and not self.hidden:
             self.end_block()
         elif tag == "br":
             self.line.append(" ")
-        closed = _CLOSES.get(tag, {"p"} if tag not in INLINE else ())
+        closed = _CLOSES.get(tag, () if within else {"p"})
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag in closed:
                 self.close_to(at)
                 break
             if self.open[at].tag not in INLINE:
                 break
-        self.seen.append(f"<{tag}>")
+        self.saw(f"<{tag}>")
         if tag in VOID:
             return
-        above = self.open[-1] if self.open else None
-        inside = bool(above and above.main)
-        named = {k: v or "" for k, v in attrs}
-        words = set(_WORDS.findall(f"{named.get('class', '')} {named.get('id', '')}".lower()))
-        noise = tag in NOISE or named.get("role", "").lower() in NOISE_ROLES or bool(words & NOISE_WORDS)
-        noise |= not inside and (tag == "header" or "header" in words)
-        noise &= tag not in ("html", "body", "main")
-        self.open.append(
-            Element(tag, noise or bool(above and above.noise), inside or tag in MAIN, len(self.seen), len(self.blocks))
-        )
+        inside = bool(self.open and self.open[-1].main)
+        noise = is_noise(tag, {k: v or "" for k, v in attrs}, inside)
+        self.open.append(Element(tag, noise, inside or tag in MAIN, len(self.blocks), self.articles))
+        self.articles += tag in MAIN
+        self.hidden += tag in HIDDEN
+        if tag in CONTAINERS:
+            self.hashes.append(hashlib.blake2b(tag.encode(), digest_size=8))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN and not self.hidden:
             self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag == tag:
@@ -122,18 +160,27 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.line.append(data)
-        self.seen.append(data)
+        if not self.hidden:
+            self.line.append(data)
+        self.saw(data)
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
-            if self.open[-1].tag not in INLINE:
+            tag = self.open[-1].tag
+            if tag in HIDDEN:
+                self.hidden -= 1
+            elif tag not in INLINE and not self.hidden:
                 self.end_block()
-            element = self.open.pop()
-            if element.tag in CONTAINERS:
-                held = "".join(self.seen[element.start :])
-                digest = hashlib.blake2b(f"{element.tag} {held}".encode(errors="replace"), digest_size=8).digest()
-                self.subtrees.append((int.from_bytes(digest, "big", signed=True), element.blocks, len(self.blocks)))
+            element, end = self.open.pop(), len(self.blocks)
+            if end > element.blocks and self.articles == element.articles:
+                if element.noise:
+                    self.noise.append((element.blocks, end))
+                elif tag in WRAPPERS:
+                    self.wrapped.append((element.blocks, end))
+            if tag in CONTAINERS:
+                digest = self.hashes.pop().digest()
+                self.hashes[-1].update(digest)
+                self.subtrees.append((int.from_bytes(digest, "big", signed=True), element.blocks, end))
 
 
 def parse(html: str | None) -> Page:
@@ -145,25 +192,32 @@ def parse(html: str | None) -> Page:
     return page
 
 
+def text_sizes(page: Page) -> list[int]:
+    """Characters before each block, and of all."""
+    return list(accumulate((len(text) for text, _ in page.blocks), initial=0))
+
+
 def subtrees(page: Page) -> list[dict]:
     """Hashes of the containers with text, and whether the page counts for them as templates.
 
     It does for those with at most half of its text, since others may be its article.
     """
-    sizes = [0]
-    for text, _, _ in page.blocks:
-        sizes.append(sizes[-1] + len(text))
+    sizes = text_sizes(page)
     held = {h: sizes[b] - sizes[a] for h, a, b in page.subtrees}
     return [{"subtree": h, "counts": 2 * size <= sizes[-1]} for h, size in sorted(held.items()) if size]
 
 
 def main_text(page: Page, templates: set[int]) -> str:
     """The page's blocks outside templates and noise, of its articles only if it has any."""
-    removed = [noise for _, noise, _ in page.blocks]
-    for digest, a, b in page.subtrees:
-        if digest in templates:
-            removed[a:b] = [True] * (b - a)
-    kept = [(text, inside) for (text, _, inside), gone in zip(page.blocks, removed, strict=True) if not gone]
+    sizes = text_sizes(page)
+    gone = [(a, b) for digest, a, b in page.subtrees if digest in templates] + page.noise
+    gone += [(a, b) for a, b in page.wrapped if 2 * (sizes[b] - sizes[a]) <= sizes[-1]]
+    # How many of these ranges each block lies in.
+    steps = [0] * (len(page.blocks) + 1)
+    for a, b in gone:
+        steps[a] += 1
+        steps[b] -= 1
+    kept = [block for block, depth in zip(page.blocks, accumulate(steps)) if not depth]
     articles = any(inside for _, inside in kept)
     return "\n".join(text for text, inside in kept if inside or not articles)
 
@@ -174,8 +228,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space; blocks are joined by a line
     break. A null or empty page, or one without main text, has an empty text.
     A null or odd ``url`` belongs to a host of its own kind. Repeated pages
-    count once when subtrees are counted. Further columns stay; ``text``,
-    ``host``, ``page_hash`` and ``templates`` are replaced or dropped.
+    count once when subtrees are counted. Elements may lie in each other however
+    deep. An empty table gives no rows. Further columns stay; ``text``, ``host``,
+    ``page_hash`` and ``templates`` are replaced or dropped.
     """
     spark = pages.sparkSession
     folder = work_dir(spark, "site-templates")
@@ -187,7 +242,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def fingerprint():
         def compute(batch: pa.RecordBatch) -> list:
             parsed = [parse(h) for h in texts(batch, "html")]
-            whole = ["\n".join(t for t, _, _ in p.blocks).encode(errors="replace") for p in parsed]
+            whole = ["\n".join(t for t, _ in p.blocks).encode(errors="replace") for p in parsed]
             digests = [hashlib.blake2b(w, digest_size=8).digest() for w in whole]
             return [[int.from_bytes(d, "big", signed=True) for d in digests], [subtrees(p) for p in parsed]]
 

@@ -11,7 +11,7 @@ from corpus_pipeline import keep_identified
 from tagloom.llm import class_ngrams
 from tagloom.llm.class_ngrams import score_texts
 from tagloom.llm.decontamination import drop_contaminated, find_benchmark_windows, remove_benchmark_spans
-from tagloom.llm.languages import fit_languages, identify_languages
+from tagloom.llm.languages import fit_languages, identify_languages, words_of
 from tagloom.llm.licenses import TEMPLATES, build_index, find_notices, scan_licenses
 from tagloom.llm.ngram_join import drop_near_duplicates, near_duplicates
 from tagloom.llm.repeated_bytes import find_repeated_bytes, remove_repeated_bytes
@@ -188,3 +188,13 @@ def test_pieces_equal_the_library():
         ids = transducer.encode(text).tolist()
         assert ids == library.encode(text)
         assert decode(model, ids) == re.sub("▁", " ", text)
+
+
+def test_words_keep_their_marks_and_numbers_are_no_letters(spark):
+    assert words_of("हिन्दी, cafe\u0301!") == ["हिन्दी", "cafe\u0301"]
+    assert words_of("½ ² ① Ⅷ 12 \u0301 _") == []
+    # Two made-up languages of two words each.
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("हिन्दी भाषा", "hi"), ("kitap ev", "tr")] * 4)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert "हिन्दी" in model.words and model.predict("हिन्दी")[0] == "hi"
+    assert model.predict("½ ²") == model.predict(None) == ("und", 0.0)
