@@ -1,9 +1,8 @@
 """Joins of a large table to one that is usually small.
 
 Spark's planner decides on a broadcast from size estimates, and the estimate
-of a table produced by a Python task is that of its input: a few megabytes
-of compressed image files can become gigabytes of decoded pixels, which must
-never be broadcast. Here the small side is measured (its plan statistics;
+of a table produced by a Python task is that of its input, which says little
+about its own size. Here the small side is measured (its plan statistics;
 exact file sizes once it has been written) and broadcast only when it fits
 the session's broadcast limit; otherwise both sides are shuffled and merged.
 """
