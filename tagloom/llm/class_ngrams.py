@@ -38,7 +38,7 @@ _GATHERED = 300_000
 #: Neighbours of words that such a task gathers.
 _GATHERED_NEIGHBOURS = 4_000_000
 #: Columns between the steps of scoring.
-_WORKING = ("row", "rare", "found", "classes", "logs", "base")
+_WORKING = ("row", "rare", "found", "classes", "logs", "base", "learned")
 #: The token behind the last word of a text; no word holds a space.
 END = b" end"
 _ENDING = f"substring(word, greatest(length(word) - {ENDING_BYTES - 1}, 1)) AS ending"
@@ -349,20 +349,23 @@ def _class_pairs(classified: DataFrame, end: int, classes: int = CLASSES) -> np.
     return pairs.reshape(classes, classes)
 
 
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """``documents`` with the log10 probability of each whole ``text`` under two models of ``training``.
+def score_texts(documents: DataFrame, learned: Column) -> DataFrame:
+    """``documents`` with the log10 probability of each whole ``text`` under two models of the ``learned`` ones.
 
     ``score`` is that of the class model, ``base_score`` that of single tokens
     with half a count added to each known one and to an unknown one. Within a
     class, unseen words share as much as the words seen once have, as one word.
-    ``n_tokens`` counts words and the end, ``n_known`` those seen in
-    ``training``, ``train_tokens`` all of ``training``. A null text is empty:
-    the end alone. Repeated rows count as often as they come. If ``training``
-    is empty, every token is unknown. Columns of these names are replaced;
-    ``row``, ``rare``, ``found``, ``classes``, ``logs`` and ``base`` are dropped.
+    ``n_tokens`` counts words and the end, ``n_known`` those seen in the
+    learned texts, ``train_tokens`` all of theirs. A null text is empty: the
+    end alone. Repeated rows count as often as they come. If no text is
+    learned, every token is unknown. Columns of these names are replaced;
+    ``row``, ``rare``, ``found``, ``classes``, ``logs``, ``base`` and
+    ``learned`` are dropped.
     """
     spark = documents.sparkSession
-    documents = documents.drop(*_WORKING)
+    documents = documents.withColumn("_learned", F.coalesce(learned, F.lit(False))).drop(*_WORKING)
+    documents = documents.withColumnRenamed("_learned", "learned")
+    training = documents.where("learned").select("text")
     folder = work_dir(spark, "class-ngrams")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -379,7 +382,9 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     last = words.where(F.col("word") == F.lit(bytearray(END))).first()
     end = last["class"] if last else lexicon.other
 
-    among = _class_pairs(_classified(training.select("text"), words, lexicon, f"{folder}/training"), end)
+    # One pass over the texts serves both the class pairs of the learned ones and all scores.
+    classified = written(_classified(documents, words, lexicon, f"{folder}/tokens"), "classified")
+    among = _class_pairs(classified.where("learned"), end)
     transitions, size = _transitions(among), among.sum(axis=0)
     unseen = (once + 0.5) / (size + 1)
     known = np.log10(np.maximum(1 - unseen, 1e-12)) - np.log10(np.maximum(size, 1))
@@ -399,9 +404,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
         return compute
 
-    scored = _classified(documents, words, lexicon, f"{folder}/documents")
     added = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return add_columns(scored, added, task, keep=[c for c in documents.columns if c != "text"])
+    return add_columns(classified, added, task, keep=[c for c in documents.columns if c not in ("text", "learned")])
 
 
 def text_probabilities(spark: SparkSession, data: str) -> DataFrame:
@@ -410,5 +414,5 @@ def text_probabilities(spark: SparkSession, data: str) -> DataFrame:
     documents = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     documents = documents.withColumn("held_out", held_out)
-    scored = score_texts(documents, documents.where("NOT held_out"))
+    scored = score_texts(documents, ~F.col("held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

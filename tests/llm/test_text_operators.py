@@ -116,10 +116,10 @@ def test_documents_stay_if_no_language_is_known(spark, documents):
 
 def test_class_scores_beat_single_words(spark, documents):
     data = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
-    scored = score_texts(data.where("doc_id % 5 = 1"), data.where("doc_id % 5 != 1"))
+    scored = score_texts(data, F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1")
     total = scored.selectExpr("sum(score) AS score", "sum(base_score) AS base").first()
     assert total["base"] < total["score"] < 0
-    odd = {r["doc_id"]: r for r in score_texts(documents, documents.limit(0)).collect()}
+    odd = {r["doc_id"]: r for r in score_texts(documents, F.lit(False)).collect()}
     assert odd[6]["n_tokens"] == 1 and odd[9]["n_known"] == 0 and odd[9]["train_tokens"] == 0
 
 
@@ -138,7 +138,7 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
 
 def test_scores_do_not_depend_on_the_words_held(spark, documents, monkeypatch):
     def scores():
-        rows = score_texts(documents, documents.where("doc_id < 10")).collect()
+        rows = score_texts(documents, F.col("doc_id") < 10).collect()
         return sorted((r["doc_id"] or 0, r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in rows)
 
     expected = scores()
