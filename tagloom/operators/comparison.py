@@ -24,6 +24,8 @@ REPLICATES = 2000
 # Replicates whose counts are added up together, and sums that one task adds.
 BLOCK_REPLICATES = 50
 FAN_IN = 64
+# Images whose weights in all replicates a task holds at once: about 4 MB.
+PORTION_IMAGES = 256
 
 _SUMS = "model_a string, model_b string, block int, part bigint, rows bigint, counts array<bigint>"
 
@@ -60,7 +62,7 @@ def compare_models(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple[str, str], list] = {}
-        for batch in batches:
+        for batch in (b.slice(i, PORTION_IMAGES) for b in batches for i in range(0, b.num_rows, PORTION_IMAGES)):
             ids = batch.column("id").to_numpy()
             # Replicate 0 holds every image once.
             drawn = [np.random.Generator(np.random.Philox(key=[seed, i & (2**64 - 1)])).poisson(1, replicates) for i in ids.tolist()]
@@ -85,13 +87,13 @@ def compare_models(
 
     def add(group: pa.Table) -> pa.Table:
         first = group.slice(0, 1).to_pydict()
-        counts = np.sum(group.column("counts").to_pylist(), axis=0)
+        counts = group.column("counts").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1).sum(axis=0)
         summed = {**first, "part": [first["part"][0] // FAN_IN], "rows": [sum(group.column("rows").to_pylist())], "counts": [counts]}
         return pa.Table.from_pydict(summed, schema=group.schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 counts = np.array(row["counts"]).reshape(-1, 6, size)
                 f1_a, f1_b = (_macro_f1(*counts[:, side : side + 3].transpose(1, 0, 2), eps) for side in (0, 3))
                 numbers = row["block"] * BLOCK_REPLICATES + np.arange(len(counts))
