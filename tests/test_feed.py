@@ -1,10 +1,12 @@
 import datetime as dt
 import shutil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagloom import schemas
+from tagloom.functions import markup
 from tagloom.plans import feed as jobs
 from tests.conftest import data_root
 
@@ -174,3 +176,11 @@ def test_refresh_replaces_changed_posts_once(spark, feed_root):
     for name in ("feed_pages", "run_info"):
         shutil.copytree(f"{feed_root}/{name}", f"{feed_root}/new/{name}")
     assert jobs.refresh_post_catalog(spark, f"{feed_root}/new", out=f"{feed_root}/third").count() == 0
+
+
+def test_pages_are_parsed_in_portions_of_bounded_text():
+    bodies = ["x" * (markup.PORTION_BYTES // 2)] * 5 + [None]
+    batch = pa.RecordBatch.from_pydict({"page": list(range(6)), "body": pa.array(bodies, pa.string())})
+    portions = [p.column("page").to_pylist() for p in markup.page_portions(batch)]
+    assert portions == [[0, 1], [2, 3], [4, 5]]
+    assert list(markup.page_portions(batch.slice(0, 0))) == []
