@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.images import with_pixels
 from tagloom.operators.training import rows_at_positions
 
 
@@ -29,6 +30,6 @@ def read_samples(
     if "ok" in table.columns:
         # Partition values are inferred as text; "true" casts to a boolean.
         table = table.where(F.col("ok").cast("boolean")).drop("ok", "reason")
-    if positions is None:
-        return table
-    return rows_at_positions(table, split=split, positions=positions)
+    if positions is not None:
+        table = rows_at_positions(table, split=split, positions=positions)
+    return with_pixels(table) if "differences" in table.columns else table
