@@ -40,9 +40,8 @@ def tag_stored_images(
     """
     configure(spark)
     out = out or work_dir(spark, "tagging")
-    decoded = images.image_pass(read_table(spark, root, "image_files"), size=size)
-    logits = networks.network_output(decoded, load_network, size).alias("logits")
-    tagged = materialize(decoded.select("path", "status", logits), f"{out}/tagged")
+    seen = images.image_pass(read_table(spark, root, "image_files"), size=size, pixels=False, load_network=load_network)
+    tagged = materialize(seen.select("path", "status", F.col("output").alias("logits")), f"{out}/tagged")
     usable = F.col("status") == OK
     tagged.where(~usable).select("path", F.col("status").alias("reason")).write.mode("overwrite").parquet(f"{out}/rejects")
     predicted = evaluation.predicted_tags(F.col("logits"), threshold, tags)
@@ -52,8 +51,8 @@ def tag_stored_images(
 def image_features(labeled: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
     """``id`` and colour ``features`` of the images in ``labeled`` (id, content) that decode completely."""
     files = labeled.select(image_path(F.col("id"), F.lit("image")).alias("path"), "content")
-    decoded = images.usable(images.image_pass(files, size=size))
-    return decoded.select("id", networks.network_output(decoded, networks.colour_cells, size).alias("features"))
+    seen = images.usable(images.image_pass(files, size=size, pixels=False, load_network=networks.colour_cells))
+    return seen.select("id", F.col("output").alias("features"))
 
 
 def read_tagger(spark: SparkSession, path: str) -> tuple[list[str], np.ndarray, np.ndarray]:

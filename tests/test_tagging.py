@@ -39,6 +39,18 @@ def test_stored_images_go_through_the_network(spark, tmp_out):
     assert {r["reason"] for r in rejects.collect()} <= {"empty_file", "undecodable", "too_large"}
 
 
+def test_images_go_to_python_once(spark, tmp_out, monkeypatch):
+    plans = []
+
+    def write(rows, path, real=tagging.materialize):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return real(rows, path)
+
+    monkeypatch.setattr(tagging, "materialize", write)
+    tagging.tag_stored_images(spark, data_root("sf0.001"), mean_colours(), out=tmp_out, size=16, tags=3)
+    assert "MapInArrow" in plans[0] and "EvalPython" not in plans[0]
+
+
 def test_colour_cells_are_shares_of_corners():
     image = np.zeros((1, 8, 8, 3), dtype=np.uint8)
     image[0, :4, 4:] = (255, 0, 0)
