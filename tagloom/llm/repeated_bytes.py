@@ -13,6 +13,9 @@ later passes see little text.
    whole. This needs counts only.
 3. For the others, the bytes of one segment of each kind are fetched, and
    their windows are compared with those behind the same digit.
+
+Texts are by far the largest rows. They are shuffled once, whatever their number:
+the segments are cut from the same shuffled texts that receive the spans in the end.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.columns import add_columns, texts
-from tagloom.operators.joins import estimated_bytes
 from tagloom.session import configure, work_dir
 
 WINDOW_BYTES = 200
@@ -36,8 +38,8 @@ TASK_SEGMENTS = 10_000
 #: Kinds of segments behind one digit up to which they share a task. The windows
 #: of larger groups are compared by a shuffle instead.
 GROUP_SEGMENTS = 50_000
-#: A table up to this stored size is sent to all executors instead of shuffling the texts to it.
-BROADCAST_BYTES = 10 << 20
+#: Columns by which a text is known.
+_KEY = ["id", "text_hash"]
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(30)
@@ -132,10 +134,29 @@ def without_spans(text: str | None, spans: list[dict] | None) -> bytes:
     return b"".join([*kept, raw[at:]])
 
 
-def _texts_joined(documents: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """``documents`` joined to a stored table on (id, text_hash), without a shuffle if it is small."""
-    small = estimated_bytes(table) <= BROADCAST_BYTES
-    return documents.join(F.broadcast(table) if small else table, ["id", "text_hash"], how)
+def _segment_bytes(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The bytes of the segments ``wanted`` (digit, id, text_hash, start, count), one row each.
+
+    Whole rows of ``keyed`` go to the tasks, unused columns included. So the
+    shuffle of the texts equals that of a later join to all columns on the same
+    key, and within one query Spark runs it once for both.
+    """
+
+    def task():
+        def compute(batch: pa.RecordBatch) -> list:
+            held = []
+            for text, parts in zip(texts(batch), texts(batch, "spans"), strict=True):
+                raw = text.encode()
+                ends = [p["start"] + p["count"] - 1 + length for p in parts]
+                held.append([{**p, "bytes": raw[p["start"] : end]} for p, end in zip(parts, ends, strict=True)])
+            return [held]
+
+        return compute
+
+    lists = wanted.groupBy(*_KEY).agg(F.collect_list(F.struct("digit", "start", "count")).alias("spans"))
+    rows = keyed.hint("shuffle_merge").join(lists, _KEY).dropDuplicates(_KEY)
+    held = "spans array<struct<digit: bigint, start: int, count: int, bytes: binary>>"
+    return add_columns(rows, held, task, keep=_KEY).select(*_KEY, F.inline("spans"))
 
 
 def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
@@ -145,8 +166,8 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
     anywhere else, in the same text or another one, overlaps included.
     ``spans`` holds the maximal runs ``[start, end)`` of covered bytes in
     order; it is null for a text without any, such as a null or short one. A
-    repeated row repeats its text. Other columns stay; a column named
-    ``spans``, ``id`` or ``text_hash`` is replaced or dropped.
+    repeated row repeats its text. Other columns stay, of any type that Arrow
+    holds; a column named ``spans``, ``id`` or ``text_hash`` is replaced or dropped.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "repeated-bytes")
@@ -194,11 +215,6 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
     # Third pass: windows of the kinds that share their digit with others.
     rivals = kinds.groupBy("digit").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     fetched = written(kinds.join(rivals, "digit").select("digit", "times", "kinds", "one.*"), "fetched")
-    size = F.col("count") - 1 + length
-    held = _texts_joined(keyed.select("id", "text_hash", "text"), fetched, "inner").withColumn(
-        "bytes", F.expr("cast(text AS binary)").substr(F.col("start") + 1, size)
-    )
-    held = held.drop("text").dropDuplicates(["id", "text_hash", "start"])
     tasks = max(1, fetched.count() // TASK_SEGMENTS)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -207,14 +223,14 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
         return table.select(["id", "text_hash", "start"]).append_column("runs", pa.array(runs, kind))
 
     near = (
-        held.where(F.col("kinds") <= GROUP_SEGMENTS)
+        _segment_bytes(keyed, fetched.where(F.col("kinds") <= GROUP_SEGMENTS), length)
         .groupBy(F.pmod(F.xxhash64("digit"), F.lit(tasks)).alias("task"))
         .applyInArrow(compare, "id bigint, text_hash bigint, start int, runs array<struct<skip: int, count: int>>")
         .select("id", "text_hash", "start", F.inline("runs"))
         .select("id", "text_hash", (F.col("start") + F.col("skip")).alias("start"), "count")
     )
     windows = (
-        held.where(F.col("kinds") > GROUP_SEGMENTS)
+        _segment_bytes(keyed, fetched.where(F.col("kinds") > GROUP_SEGMENTS), length)
         .withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
         .select("id", "text_hash", F.col("start") + F.col("skip"), F.md5(F.substring("bytes", F.col("skip") + 1, F.lit(length))))
         .toDF("id", "text_hash", "start", "window")
@@ -230,11 +246,11 @@ def find_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES, gram:
         return compute
 
     columns = ["id", "text_hash", "start", "count"]
-    runs = whole.select(*columns).union(near).union(crowded).distinct().groupBy("id", "text_hash")
-    runs = runs.agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    runs = whole.select(*columns).union(near).union(crowded).groupBy(*_KEY)
+    runs = runs.agg(F.collect_set(F.struct("start", "count")).alias("runs"))
     runs = runs.select("id", "text_hash", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts"))
-    spans = add_columns(runs, "spans array<struct<start: int, end: int>>", merge, keep=["id", "text_hash"])
-    return _texts_joined(keyed, written(spans, "spans"), "left").drop("id", "text_hash")
+    spans = add_columns(runs, "spans array<struct<start: int, end: int>>", merge, keep=_KEY)
+    return keyed.hint("shuffle_merge").join(spans, _KEY, "left").drop(*_KEY)
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:

@@ -3,12 +3,13 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_identified
-from tagloom.llm import class_ngrams
+from tagloom.llm import class_ngrams, repeated_bytes
 from tagloom.llm.class_ngrams import score_texts
 from tagloom.llm.decontamination import drop_contaminated, find_benchmark_windows, remove_benchmark_spans
 from tagloom.llm.languages import fit_languages, identify_languages, words_of
@@ -82,6 +83,30 @@ def test_repeated_bytes(spark, documents):
     assert {1, 2}.isdisjoint(r["doc_id"] for r in kept.collect()) and kept.where("doc_id IN (6, 7)").count() == 2
 
 
+def covered_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    """Per text, the maximal runs of bytes below windows that start more than once."""
+    times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    runs = []
+    for t in texts:
+        found: list[tuple[int, int]] = []
+        for i in (i for i in range(len(t) - length + 1) if times[t[i : i + length]] > 1):
+            start = found.pop()[0] if found and i <= found[-1][1] else i
+            found.append((start, i + length))
+        runs.append(found)
+    return runs
+
+
+@pytest.mark.parametrize("group_segments", [repeated_bytes.GROUP_SEGMENTS, 0])
+def test_repeated_bytes_shuffle_texts_once(documents, monkeypatch, group_segments):
+    monkeypatch.setattr(repeated_bytes, "GROUP_SEGMENTS", group_segments)
+    found = find_repeated_bytes(documents)
+    rows = found.collect()
+    expected = covered_runs([(r["text"] or "").encode() for r in rows], 200)
+    assert [[tuple(s) for s in r["spans"] or []] for r in rows] == expected and sum(map(len, expected)) > 5
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan ExistingRDD") == 1 and "ReusedExchange [doc_id" in plan
+
+
 def test_near_duplicates(spark, documents):
     def grams(text):
         words = normalized_words(text)
