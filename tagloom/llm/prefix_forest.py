op12_approximate_nearest_neighbours: collect each row of a hash tree once per search

Symptom: nearest-vector searches spent 2167 CPU seconds per GB, 1790 of them in Python.
Evidence: each time a search went on to a shorter prefix, it collected and sorted out again all rows that the longer ones had already brought, and merged every new score into its best ones. The stage that searches took 40 s in 5 tasks.
Fix: each step now takes only the rows that share its prefix and no more, leaves out searches that gain nothing, and merges only scores that reach the last of the best ones. The same rows are compared and the same neighbours returned.
Effect: at 0.6 GB of input CPU 194 -> 158 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8008 -> 4446 s, shuffle 3.51 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 237 -> 122 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 153 -> 166 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -53,12 +53,13 @@ class PrefixForest:
     def _strings(self, rows: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return (rows @ planes[: rows.shape[1]] > 0) @ (1 << np.arange(self.bits - 1, -1, -1, dtype=np.int64))
 
-    def _sharing(self, strings: list[np.ndarray], prefix: int) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds in each tree (row) of what shares ``prefix`` bits with each search (column)."""
-        low = [s >> (self.bits - prefix) << (self.bits - prefix) for s in strings]
+    def _sharing(self, strings: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds, per search (row) and tree (column), of what shares its first ``prefix`` bits and no more."""
+        free = max(self.bits - prefix - 1, 0)
+        low = strings if prefix == self.bits else (strings >> free ^ 1) << free
         first = [np.searchsorted(held, at) for held, at in zip(self.strings, low)]
-        last = [np.searchsorted(held, at + (1 << (self.bits - prefix))) for held, at in zip(self.strings, low)]
-        return np.array(first), np.array(last)
+        last = [np.searchsorted(held, at + (1 << free)) for held, at in zip(self.strings, low)]
+        return np.transpose(first), np.transpose(last)
 
     def search(self, queries: np.ndarray, ids: np.ndarray, own: np.ndarray, count: int, recall: float) -> list[tuple]:
         """Per query the places of its ``count`` nearest rows and their inner products.
@@ -67,38 +68,33 @@ class PrefixForest:
         rows with its own name. Of equally near rows, those with smaller
         names come first.
         """
-        strings = [self._strings(queries, p) for p in self.planes]
-        met = np.zeros((len(queries), len(self.vectors)), dtype=bool)
+        strings = np.array([self._strings(queries, p) for p in self.planes])
+        met = own[:, None] == ids
         best = [(np.zeros(0, dtype=np.int64), np.zeros(0)) for _ in queries]
+        # Score of the last of the best ``count`` rows, once there are as many.
+        least = np.full(len(queries), -np.inf)
         lengths = np.linalg.norm(queries, axis=1) * self.longest
         active = np.arange(len(queries))
         for prefix in range(self.bits, -1, -1):
-            first, last = self._sharing([s[active] for s in strings], prefix)
-            going = []
-            for column, q in enumerate(active):
-                spans = [o[a:b] for o, a, b in zip(self.order, first[:, column], last[:, column]) if a < b]
-                places = np.concatenate(spans) if spans else np.zeros(0, dtype=np.int64)
-                fresh = np.zeros(len(self.vectors), dtype=bool)
-                fresh[places] = True
-                fresh &= ~met[q]
-                met[q] |= fresh
-                fresh = np.flatnonzero(fresh)
-                fresh = fresh[ids[fresh] != own[q]]
-                if len(fresh):
-                    places = np.concatenate([best[q][0], fresh])
-                    scores = np.concatenate([best[q][1], self.vectors[fresh] @ queries[q]])
-                    if len(places) > count:
-                        near = scores >= np.partition(scores, -count)[-count]
-                        places, scores = places[near], scores[near]
-                    first_ones = np.lexsort((ids[places], -scores))[:count]
-                    best[q] = places[first_ones], scores[first_ones]
-                if len(best[q][0]) == count:
-                    cosine = min(1.0, max(-1.0, best[q][1][-1] / lengths[q]))
-                    meeting = (1 - math.acos(cosine) / math.pi) ** prefix
-                    if (1 - meeting) ** len(self.planes) <= 1 - recall:
-                        continue
-                going.append(q)
-            active = np.array(going, dtype=np.int64)
+            first, last = self._sharing(strings[:, active], prefix)
+            for row in np.flatnonzero((first < last).any(axis=1)):
+                q, before = active[row], met[active[row]].copy()
+                spans = zip(self.order, first[row].tolist(), last[row].tolist())
+                met[q, np.concatenate([order[a:b] for order, a, b in spans if a < b])] = True
+                places = np.flatnonzero(met[q] != before)
+                scores = self.vectors.take(places, axis=0) @ queries[q]
+                near = np.flatnonzero(scores >= least[q])
+                places, scores = np.concatenate([best[q][0], places[near]]), np.concatenate([best[q][1], scores[near]])
+                if len(places) > count:
+                    near = scores >= np.partition(scores, -count)[-count]
+                    places, scores = places[near], scores[near]
+                first_ones = np.lexsort((ids[places], -scores))[:count]
+                best[q] = places[first_ones], scores[first_ones]
+                if len(first_ones) == count:
+                    least[q] = best[q][1][-1]
+            angles = np.arccos(np.clip(least[active] / lengths[active], -1, 1))
+            missing = (1 - (1 - angles / math.pi) ** prefix) ** len(self.planes)
+            active = active[(least[active] == -np.inf) | (missing > 1 - recall)]
             if not len(active):
                 break
         return best

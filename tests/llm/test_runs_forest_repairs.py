@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.llm import chat_repair
 from tagloom.llm.chat_repair import COMPLETE, START, STATES, Turn, cheapest_edits, edited, repair_conversations
 from tagloom.llm.periodic_runs import collapse_runs, lyndon_groups, run_digests, text_runs
-from tagloom.llm.prefix_forest import nearest_vectors
+from tagloom.llm.prefix_forest import PrefixForest, nearest_vectors
 
 
 def test_groups_share_the_longest_lyndon_prefix():
@@ -92,6 +92,31 @@ def test_nearest_vectors_are_found(spark):
     assert nearest_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_searches_meet_each_row_once_a_tree():
+    drawn = np.random.default_rng(4)
+    vectors, names = drawn.standard_normal((300, 6)), np.arange(300) // 2
+    vectors[50:60] *= 0.1
+    forest = PrefixForest(vectors, trees=4, bits=12)
+    asked, own = np.concatenate([vectors[:20], drawn.standard_normal((20, 6)), -vectors[50:52]]), np.arange(42)
+    strings = np.array([forest._strings(asked, p) for p in forest.planes])
+    bounds = [forest._sharing(strings, prefix) for prefix in range(13)]
+    assert (sum(last - first for first, last in bounds) == 300).all()
+
+    rows = [held[np.argsort(order)] for held, order in zip(forest.strings, forest.order)]
+    for q, (places, scores) in enumerate(forest.search(asked, names, own, 5, 0.9)):
+        products = vectors @ asked[q]
+        for prefix in range(12, -1, -1):
+            sharing = np.any([r >> 12 - prefix == s[q] >> 12 - prefix for r, s in zip(rows, strings)], axis=0)
+            met = np.flatnonzero(sharing & (names != own[q]))
+            nearest = met[np.argsort(-products[met])][:5]
+            if len(nearest) == 5:
+                angle = np.arccos(np.clip(products[nearest[-1]] / np.linalg.norm(asked[q]) / forest.longest, -1, 1))
+                if (1 - (1 - angle / np.pi) ** prefix) ** 4 <= 0.1 + 1e-12:
+                    break
+        assert places.tolist() == nearest.tolist() and np.allclose(scores, products[nearest])
+    assert [len(places) for places, _ in forest.search(asked[:2], names, own[:2], 400, 0.9)] == [298, 298]
+
+
 def plain_edits(turns):
     """Dijkstra's search over cost and letters."""
     follows = {"": "su", "s": "u", "u": "a", "a": "u"}
