@@ -137,6 +137,35 @@ def test_thresholds_without_logits_or_hits(spark):
     assert best[1] == (-9.0, 1, 2, 1, pytest.approx(2 / 5), 0.0)
 
 
+def test_thresholds_agree_with_trying_each_logit(spark):
+    rng = np.random.default_rng(6)
+    logits = rng.normal(0, 2, (400, 3)).round(1).astype(np.float32)
+    true = rng.random((400, 3)) < 1 / (1 + np.exp(2 - 2 * logits))
+    true[:, 2] = rng.random(400) < 0.02
+    rows = [(i, "m", z.tolist(), np.flatnonzero(t).tolist()) for i, (z, t) in enumerate(zip(logits, true))]
+    scores = spark.createDataFrame(rows + rows[:50] + [(1000, None, [1.0, -1.0], [0])], schemas.MODEL_SCORES)
+    found = {(r["model"], r["idx"]): tuple(r)[2:] for r in evaluation.best_thresholds(scores, size=3).collect()}
+    logits, true = np.concatenate([logits, logits[:50]]), np.concatenate([true, true[:50]])
+
+    def counts(idx, at):
+        guess = logits[:, idx] >= at
+        tp, fp, fn = (int(x.sum()) for x in (guess & true[:, idx], guess & ~true[:, idx], ~guess & true[:, idx]))
+        return tp, fp, fn, 2 * tp / (2 * tp + fp + fn)
+
+    for idx in range(3):
+        best = max(set(logits[:, idx].tolist()), key=lambda at: (counts(idx, at)[3], at))
+        assert found["m", idx] == (pytest.approx(best), *counts(idx, best), counts(idx, 0.5)[3])
+    assert found[None, 0] == (None, 0, 0, 1, 0.0, 1.0) and found[None, 1] == found[None, 2] == (None, 0, 0, 0, 0.0, 0.0)
+    assert evaluation.best_thresholds(scores.limit(0), size=3).count() == 0
+
+
+def test_only_ranges_near_the_best_threshold_are_searched(spark):
+    # Ten rows in each range; all labels from range 60 up are true, and every fifth below.
+    ranges = [("m", 0, r, 10 if r >= 60 else 2, 10) for r in range(100)] + [("m", 0, None, 7, 9), ("m", 1, 3, 0, 5)]
+    found = evaluation.promising_ranges(spark.createDataFrame(ranges, "model string, idx int, range long, hits long, n long"))
+    assert [tuple(r) for r in found.orderBy("range").collect()] == [("m", 0, 59, 527, 400, 400), ("m", 0, 60, 527, 390, 390)]
+
+
 def test_intervals_agree_with_plain_resampling(spark):
     # Made-up scores of two models for 300 images and 4 tags; the second model is right more often.
     rng = np.random.default_rng(5)
